@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillstar.functions.text import person_name
 from tillstar.operators.keys import dense_key
 from tillstar.operators.reporting import double_sum
+from tillstar.operators.star import WAREHOUSE_CTES
+from tillstar.sources.staging import STAGING_CTES
 
 STORE = ["store_name", "store_city", "store_country"]
 
@@ -161,3 +163,91 @@ def seller_revenue(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
     return per.join(dim_seller, "seller_key").select(
         "seller_id", name.alias("seller_name"), "seller_country", "total_revenue",
         "orders_count", "units")
+
+
+# ---- reference SQL (DuckDB dialect) over the warehouse -------------------------------
+
+CUSTOMER_RFM_SQL = WAREHOUSE_CTES + """
+SELECT customer_id,
+       CAST(date_diff('day', max(sale_date), (SELECT max(sale_date) FROM star_sales)) AS INTEGER) AS recency_days,
+       count(*) AS frequency, CAST(sum(sale_total_price) AS DOUBLE) AS monetary
+FROM star_sales GROUP BY customer_id
+"""
+
+COHORT_RETENTION_MONTHLY_SQL = WAREHOUSE_CTES + """
+, active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS month FROM star_sales),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+       count(*) AS active_customers, any_value(s.cohort_size) AS cohort_size
+FROM active a JOIN cohorts c USING (customer_id) JOIN sizes s USING (cohort_month)
+GROUP BY c.cohort_month, months_since
+"""
+
+REVENUE_ROLLUP_CATEGORY_COUNTRY_YEAR_SQL = WAREHOUSE_CTES + """
+SELECT product_category, store_country, year,
+       CAST(bit_count(grouping(product_category, store_country, year)) AS INTEGER) AS level,
+       CAST(sum(sale_total_price) AS DOUBLE) AS total_revenue, count(*) AS orders_count
+FROM star_sales GROUP BY ROLLUP (product_category, store_country, year)
+"""
+
+ROLLING_3_MONTH_STORE_REVENUE_SQL = WAREHOUSE_CTES + """
+, monthly AS (
+  SELECT store_name, store_city, store_country, year, month, sum(sale_total_price) AS rev
+  FROM star_sales GROUP BY store_name, store_city, store_country, year, month
+)
+SELECT a.store_name, a.store_city, a.store_country, a.year, a.month,
+       CAST(a.rev AS DOUBLE) AS revenue_month, CAST(sum(b.rev) AS DOUBLE) AS revenue_3m
+FROM monthly a JOIN monthly b
+  ON a.store_name = b.store_name AND a.store_city = b.store_city AND a.store_country = b.store_country
+ AND (a.year * 12 + a.month) - (b.year * 12 + b.month) BETWEEN 0 AND 2
+GROUP BY a.store_name, a.store_city, a.store_country, a.year, a.month, a.rev
+"""
+
+PRODUCT_COPURCHASE_PAIRS_SQL = WAREHOUSE_CTES + """
+, bought AS (SELECT DISTINCT customer_id, product_id FROM star_sales)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS customers_count
+FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id < b.product_id
+GROUP BY a.product_id, b.product_id HAVING count(*) >= 2
+"""
+
+PET_TYPE_CATEGORY_CROSSTAB_SQL = STAGING_CTES + """
+SELECT customer_pet_type, product_category, count(*) AS sale_rows,
+       CAST(coalesce(sum(sale_quantity), 0) AS BIGINT) AS units,
+       CAST(sum(sale_total_price) AS DOUBLE) AS revenue
+FROM staging GROUP BY customer_pet_type, product_category
+"""
+
+REVENUE_PARETO_PRODUCTS_SQL = WAREHOUSE_CTES + """
+, per AS (SELECT product_id, sum(sale_total_price) AS rev FROM star_sales GROUP BY product_id)
+SELECT product_id, CAST(rev AS DOUBLE) AS revenue,
+       CAST(row_number() OVER (ORDER BY rev DESC, product_id) AS INTEGER) AS rank,
+       CAST(sum(rev) OVER (ORDER BY rev DESC, product_id ROWS UNBOUNDED PRECEDING) AS DOUBLE)
+         / CAST((SELECT sum(rev) FROM per) AS DOUBLE) AS cumulative_share
+FROM per
+"""
+
+YEAR_OVER_YEAR_MONTHLY_SQL = WAREHOUSE_CTES + """
+, monthly AS (SELECT year, month, CAST(sum(sale_total_price) AS DOUBLE) AS total_revenue
+              FROM star_sales GROUP BY year, month)
+SELECT m.year, m.month, m.total_revenue, p.total_revenue AS revenue_last_year,
+       CASE WHEN p.total_revenue IS NOT NULL AND p.total_revenue <> 0
+            THEN (m.total_revenue - p.total_revenue) / p.total_revenue * 100 END AS yoy_pct
+FROM monthly m LEFT JOIN monthly p ON p.year = m.year - 1 AND p.month = m.month
+"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = WAREHOUSE_CTES + """
+SELECT customer_id, min(sale_date) AS first_sale_date, max(sale_date) AS last_sale_date,
+       CAST(date_diff('day', min(sale_date), max(sale_date)) AS INTEGER) AS active_days,
+       count(*) AS orders, CAST(sum(sale_total_price) AS DOUBLE) AS total_spent,
+       count(DISTINCT product_id) AS distinct_products
+FROM star_sales GROUP BY customer_id
+"""
+
+SELLER_REVENUE_SQL = WAREHOUSE_CTES + """
+SELECT s.seller_id, concat_ws(' ', s.seller_first_name, s.seller_last_name) AS seller_name,
+       s.seller_country, CAST(sum(f.sale_total_price) AS DOUBLE) AS total_revenue,
+       count(*) AS orders_count, CAST(sum(f.sale_quantity) AS BIGINT) AS units
+FROM fact_sales f JOIN dim_seller s USING (seller_key)
+GROUP BY s.seller_id, s.seller_first_name, s.seller_last_name, s.seller_country
+"""

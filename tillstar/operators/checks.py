@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import parse_sale_date
 from tillstar.functions.text import key_text
-from tillstar.operators.star import ENTITIES, STORE_KEY
+from tillstar.operators.star import ENTITIES, STORE_KEY, WAREHOUSE_CTES
+from tillstar.schemas import DIM_DATE_COLUMNS, FACT_SALES_COLUMNS
+from tillstar.sources.staging import STAGING_CTES
 
 # table -> list of unique keys (each a list of columns)
 UNIQUE_KEYS = {
@@ -135,3 +137,65 @@ def price_anomalies(staging: DataFrame) -> DataFrame:
         .select("id", expected.alias("expected_total"), "sale_total_price",
                 (F.col("sale_total_price") - expected).alias("difference"))
     )
+
+
+# ---- reference SQL (DuckDB dialect) ------------------------------------------------
+
+def _sql_key_text(cols: list[str]) -> str:
+    return "concat_ws('|', " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), 'NULL')" for c in cols) + ")"
+
+
+INTEGRITY_UNIQUE_SQL = WAREHOUSE_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{','.join(key)}' AS key_columns, "
+    f"{_sql_key_text(key)} AS key_value, count(*) AS occurrences "
+    f"FROM {table} GROUP BY {', '.join(key)} HAVING count(*) > 1"
+    for table, keys in UNIQUE_KEYS.items() for key in keys
+)
+
+INTEGRITY_FK_SQL = WAREHOUSE_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{col}' AS fk_column, count(*) AS orphans FROM fact_sales f "
+    f"WHERE NOT EXISTS (SELECT 1 FROM {table} d WHERE d.{col} = f.{col})"
+    for col, table in FOREIGN_KEYS.items()
+)
+
+_NOT_NULL_SQL_COLUMNS = {
+    **{t: c for t, c in NOT_NULL.items() if c},
+    "dim_date": [n for n, _ in DIM_DATE_COLUMNS],
+    "fact_sales": [n for n, _ in FACT_SALES_COLUMNS],
+}
+
+INTEGRITY_NOT_NULL_SQL = WAREHOUSE_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) - count({c}) AS null_count FROM {table}"
+    for table, cols in _NOT_NULL_SQL_COLUMNS.items() for c in cols
+)
+
+QUARANTINE_INVALID_ROWS_SQL = STAGING_CTES + """
+SELECT id, reason FROM (
+  SELECT id, unnest([
+    CASE WHEN sale_customer_id IS NULL THEN 'no_customer_id' END,
+    CASE WHEN sale_seller_id IS NULL THEN 'no_seller_id' END,
+    CASE WHEN sale_product_id IS NULL THEN 'no_product_id' END,
+    CASE WHEN store_name IS NULL OR store_city IS NULL OR store_country IS NULL THEN 'no_store_key' END,
+    CASE WHEN supplier_name IS NULL THEN 'no_supplier_name' END,
+    CASE WHEN sale_date_parsed IS NULL THEN 'bad_sale_date' END,
+    CASE WHEN sale_quantity IS NULL OR sale_total_price IS NULL OR product_price IS NULL
+         THEN 'no_measure' END
+  ]) AS reason FROM staged
+) WHERE reason IS NOT NULL
+"""
+
+ATTRIBUTE_CONFLICTS_BY_KEY_SQL = STAGING_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{entity}' AS entity, {_sql_key_text(sources)} AS key_value, "
+    f"count(DISTINCT row({', '.join(attrs)})) AS variants, count(*) AS sale_rows "
+    f"FROM staging WHERE {sources[0]} IS NOT NULL GROUP BY {', '.join(sources)} "
+    f"HAVING count(DISTINCT row({', '.join(attrs)})) > 1"
+    for entity, (keys, sources, attrs, _) in ENTITIES.items()
+)
+
+PRICE_ANOMALY_ROWS_SQL = STAGING_CTES + """
+SELECT id, CAST(product_price * sale_quantity AS DECIMAL(23, 2)) AS expected_total, sale_total_price,
+       CAST(sale_total_price - product_price * sale_quantity AS DECIMAL(24, 2)) AS difference
+FROM staging
+WHERE product_price IS NOT NULL AND sale_quantity IS NOT NULL AND sale_total_price IS NOT NULL
+  AND sale_total_price <> product_price * sale_quantity
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.text import person_name
 from tillstar.operators.reporting import double_sum, top_k, union_sections
+from tillstar.operators.star import WAREHOUSE_CTES
 from tillstar.schemas import MART_CUSTOMER_SALES
 
 
@@ -50,3 +51,29 @@ CUSTOMER_SECTIONS = {
 
 def mart_customer_sales(star: DataFrame) -> DataFrame:
     return union_sections({n: f(star) for n, f in CUSTOMER_SECTIONS.items()}, MART_CUSTOMER_SALES)
+
+
+# ---- reference SQL (DuckDB dialect) over the star ---------------------------------
+
+_PER_CUSTOMER = """
+SELECT customer_id, any_value(concat_ws(' ', customer_first_name, customer_last_name)) AS customer_name,
+       any_value(customer_country) AS customer_country,
+       CAST(sum(sale_total_price) AS DOUBLE) AS total_spent, count(*) AS sale_rows
+FROM star_sales GROUP BY customer_id
+"""
+
+TOP10_CUSTOMERS_SQL = WAREHOUSE_CTES + f"""
+SELECT customer_id, customer_name, customer_country, total_spent,
+       CAST(row_number() OVER (ORDER BY total_spent DESC, customer_id) AS INTEGER) AS rank
+FROM ({_PER_CUSTOMER}) ORDER BY rank LIMIT 10
+"""
+
+CUSTOMERS_BY_COUNTRY_SQL = WAREHOUSE_CTES + """
+SELECT customer_country, count(DISTINCT customer_id) AS customers_count
+FROM star_sales GROUP BY customer_country
+"""
+
+AVG_CHECK_PER_CUSTOMER_SQL = WAREHOUSE_CTES + f"""
+SELECT customer_id, customer_name, customer_country, total_spent, total_spent / sale_rows AS avg_check
+FROM ({_PER_CUSTOMER})
+"""

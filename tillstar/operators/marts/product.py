@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.reporting import double_mean, double_sum, top_k, union_sections
+from tillstar.operators.star import WAREHOUSE_CTES
 from tillstar.schemas import MART_PRODUCT_SALES
 
 GRAIN = ["product_name", "product_category"]
@@ -44,3 +45,28 @@ PRODUCT_SECTIONS = {
 
 def mart_product_sales(star: DataFrame) -> DataFrame:
     return union_sections({n: f(star) for n, f in PRODUCT_SECTIONS.items()}, MART_PRODUCT_SALES)
+
+
+# ---- reference SQL (DuckDB dialect) over the star ---------------------------------
+
+TOP10_PRODUCTS_SQL = WAREHOUSE_CTES + """
+SELECT product_name, product_category, total_quantity, total_revenue,
+       CAST(row_number() OVER (ORDER BY total_quantity DESC, product_name ASC NULLS FIRST,
+                                        product_category ASC NULLS FIRST) AS INTEGER) AS rank
+FROM (SELECT product_name, product_category, CAST(sum(sale_quantity) AS BIGINT) AS total_quantity,
+             CAST(sum(sale_total_price) AS DOUBLE) AS total_revenue
+      FROM star_sales GROUP BY product_name, product_category)
+ORDER BY rank LIMIT 10
+"""
+
+CATEGORY_REVENUE_SQL = WAREHOUSE_CTES + """
+SELECT product_category, CAST(sum(sale_total_price) AS DOUBLE) AS total_revenue
+FROM star_sales GROUP BY product_category
+"""
+
+PRODUCT_RATINGS_SQL = WAREHOUSE_CTES + """
+SELECT product_name, product_category,
+       CAST(sum(product_rating) AS DOUBLE) / nullif(count(product_rating), 0) AS avg_rating,
+       CAST(max(product_reviews) AS BIGINT) AS review_count
+FROM star_sales GROUP BY product_name, product_category
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.stats import safe_corr
 from tillstar.operators.reporting import top_k, union_sections
+from tillstar.operators.star import WAREHOUSE_CTES
 from tillstar.schemas import MART_PRODUCT_QUALITY
 
 COLUMNS = ["product_name", "product_rating", "total_quantity_sold", "review_count", "rank"]
@@ -53,3 +54,32 @@ QUALITY_SECTIONS = {
 
 def mart_product_quality(star: DataFrame) -> DataFrame:
     return union_sections({n: f(star) for n, f in QUALITY_SECTIONS.items()}, MART_PRODUCT_QUALITY)
+
+
+# ---- reference SQL (DuckDB dialect) over the star ---------------------------------
+
+_PER_NAME = """
+SELECT product_name, CAST(max(product_rating) AS DOUBLE) AS product_rating,
+       CAST(sum(sale_quantity) AS BIGINT) AS total_quantity_sold,
+       CAST(max(product_reviews) AS BIGINT) AS review_count
+FROM star_sales GROUP BY product_name
+"""
+
+
+def _ranked(order: str) -> str:
+    return WAREHOUSE_CTES + f"""
+SELECT *, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank
+FROM ({_PER_NAME}) ORDER BY rank LIMIT 10
+"""
+
+
+HIGHEST_RATING_SQL = _ranked("product_rating DESC NULLS LAST, product_name ASC NULLS FIRST")
+LOWEST_RATING_SQL = _ranked("product_rating ASC NULLS FIRST, product_name ASC NULLS FIRST")
+MOST_REVIEWS_SQL = _ranked("review_count DESC NULLS LAST, product_name ASC NULLS FIRST")
+
+RATING_SALES_CORRELATION_SQL = WAREHOUSE_CTES + """
+SELECT CASE WHEN count(*) >= 2 AND stddev_pop(x) * stddev_pop(y) <> 0
+            THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS rating_sales_correlation
+FROM (SELECT CAST(product_rating AS DOUBLE) AS x, CAST(sale_quantity AS DOUBLE) AS y
+      FROM star_sales WHERE product_rating IS NOT NULL AND sale_quantity IS NOT NULL)
+"""

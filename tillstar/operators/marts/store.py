@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.reporting import double_sum, top_k, union_sections
+from tillstar.operators.star import WAREHOUSE_CTES
 from tillstar.schemas import MART_STORE_SALES
 
 STORE = ["store_name", "store_city", "store_country"]
@@ -39,3 +40,29 @@ STORE_SECTIONS = {
 
 def mart_store_sales(star: DataFrame) -> DataFrame:
     return union_sections({n: f(star) for n, f in STORE_SECTIONS.items()}, MART_STORE_SALES)
+
+
+# ---- reference SQL (DuckDB dialect) over the star ---------------------------------
+
+_PER_STORE = """
+SELECT store_name, store_city, store_country, CAST(sum(sale_total_price) AS DOUBLE) AS total_revenue,
+       count(*) AS orders_count
+FROM star_sales GROUP BY store_name, store_city, store_country
+"""
+
+AVG_CHECK_PER_STORE_SQL = WAREHOUSE_CTES + f"""
+SELECT *, total_revenue / orders_count AS avg_check FROM ({_PER_STORE})
+"""
+
+TOP5_STORES_SQL = WAREHOUSE_CTES + f"""
+SELECT *, total_revenue / orders_count AS avg_check,
+       CAST(row_number() OVER (ORDER BY total_revenue DESC, store_name ASC NULLS FIRST,
+            store_city ASC NULLS FIRST, store_country ASC NULLS FIRST) AS INTEGER) AS rank
+FROM ({_PER_STORE}) ORDER BY rank LIMIT 5
+"""
+
+SALES_BY_LOCATION_SQL = WAREHOUSE_CTES + """
+SELECT store_city, store_country, CAST(sum(sale_total_price) AS DOUBLE) AS total_revenue,
+       count(*) AS orders_count
+FROM star_sales GROUP BY store_city, store_country
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.reporting import double_mean, double_sum, top_k, union_sections
+from tillstar.operators.star import WAREHOUSE_CTES
 from tillstar.schemas import MART_SUPPLIER_SALES
 
 SUPPLIER = ["supplier_name", "supplier_country"]
@@ -44,3 +45,29 @@ SUPPLIER_SECTIONS = {
 
 def mart_supplier_sales(star: DataFrame) -> DataFrame:
     return union_sections({n: f(star) for n, f in SUPPLIER_SECTIONS.items()}, MART_SUPPLIER_SALES)
+
+
+# ---- reference SQL (DuckDB dialect) over the star ---------------------------------
+
+_PER_SUPPLIER = """
+SELECT supplier_name, supplier_country, CAST(sum(sale_total_price) AS DOUBLE) AS total_revenue,
+       CAST(sum(product_price) AS DOUBLE) / count(product_price) AS avg_product_price,
+       CAST(sum(sale_quantity) AS BIGINT) AS products_sold
+FROM star_sales GROUP BY supplier_name, supplier_country
+"""
+
+TOP5_SUPPLIERS_SQL = WAREHOUSE_CTES + f"""
+SELECT *, CAST(row_number() OVER (ORDER BY total_revenue DESC, supplier_name ASC NULLS FIRST,
+                                         supplier_country ASC NULLS FIRST) AS INTEGER) AS rank
+FROM ({_PER_SUPPLIER}) ORDER BY rank LIMIT 5
+"""
+
+AVG_PRICE_PER_SUPPLIER_SQL = WAREHOUSE_CTES + f"""
+SELECT supplier_name, supplier_country, avg_product_price FROM ({_PER_SUPPLIER})
+"""
+
+SALES_BY_SUPPLIER_COUNTRY_SQL = WAREHOUSE_CTES + """
+SELECT supplier_country, CAST(sum(sale_total_price) AS DOUBLE) AS total_revenue,
+       CAST(sum(sale_quantity) AS BIGINT) AS products_sold
+FROM star_sales GROUP BY supplier_country
+"""

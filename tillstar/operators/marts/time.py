@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.reporting import double_sum, union_sections, with_growth
+from tillstar.operators.star import WAREHOUSE_CTES
 from tillstar.schemas import MART_TIME_SALES
 
 
@@ -63,3 +64,41 @@ TIME_SECTIONS = {
 
 def mart_time_sales(star: DataFrame) -> DataFrame:
     return union_sections({n: f(star) for n, f in TIME_SECTIONS.items()}, MART_TIME_SALES)
+
+
+# ---- reference SQL (DuckDB dialect) over the star ---------------------------------
+
+_MONTHS = """
+SELECT year, month, CAST(year AS VARCHAR) || '-' || lpad(CAST(month AS VARCHAR), 2, '0') AS period_label,
+       total_revenue, orders_count, total_revenue / orders_count AS avg_order_size,
+       lag(total_revenue) OVER (ORDER BY year, month) AS revenue_prev_period
+FROM (SELECT year, month, CAST(sum(sale_total_price) AS DOUBLE) AS total_revenue, count(*) AS orders_count
+      FROM star_sales GROUP BY year, month)
+"""
+
+_GROWTH = """CASE WHEN revenue_prev_period IS NOT NULL AND revenue_prev_period <> 0
+     THEN (total_revenue - revenue_prev_period) / revenue_prev_period * 100 END AS revenue_change_pct"""
+
+MONTHLY_TRENDS_SQL = WAREHOUSE_CTES + f"""
+SELECT year, month, period_label, total_revenue, orders_count, avg_order_size, revenue_prev_period,
+       {_GROWTH}
+FROM ({_MONTHS})
+"""
+
+YEARLY_TRENDS_SQL = WAREHOUSE_CTES + f"""
+SELECT year, CAST(NULL AS INTEGER) AS month, CAST(year AS VARCHAR) AS period_label, total_revenue,
+       orders_count, total_revenue / orders_count AS avg_order_size, revenue_prev_period, {_GROWTH}
+FROM (SELECT year, total_revenue, orders_count,
+             lag(total_revenue) OVER (ORDER BY year) AS revenue_prev_period
+      FROM (SELECT year, CAST(sum(sale_total_price) AS DOUBLE) AS total_revenue, count(*) AS orders_count
+            FROM star_sales GROUP BY year))
+"""
+
+PERIOD_COMPARISON_SQL = WAREHOUSE_CTES + f"""
+SELECT year, month, period_label, total_revenue, orders_count, revenue_prev_period, {_GROWTH}
+FROM ({_MONTHS}) WHERE revenue_prev_period IS NOT NULL
+"""
+
+AVG_ORDER_BY_MONTH_SQL = WAREHOUSE_CTES + f"""
+SELECT year, month, period_label, orders_count, avg_order_size FROM ({_MONTHS})
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_key, parse_sale_date
 from tillstar.operators.keys import dense_key, survivor
+from tillstar.sources.staging import STAGING_CTES
 from tillstar.schemas import (
     DIM_CUSTOMER_COLUMNS, DIM_DATE_COLUMNS, DIM_PRODUCT_COLUMNS, DIM_SELLER_COLUMNS,
     DIM_STORE_COLUMNS, DIM_SUPPLIER_COLUMNS, FACT_SALES_COLUMNS, STAR_SALES_COLUMNS,
@@ -141,3 +142,73 @@ def star_from_keyed(keyed: DataFrame) -> DataFrame:
         .withColumn("quarter", F.quarter(d)),
         STAR_SALES_COLUMNS,
     )
+
+
+# ---- reference SQL (DuckDB dialect) ---------------------------------------------
+
+def _sql_dimension(entity: str) -> str:
+    keys, sources, attrs, key_col = ENTITIES[entity]
+    picked = ", ".join(f"{s} AS {k}" for k, s in zip(keys, sources))
+    ties = ", ".join(f"{a} ASC NULLS FIRST" for a in attrs)
+    order = ", ".join(f"{k} ASC NULLS FIRST" for k in keys)
+    part = ", ".join(sources)
+    layout = ", ".join(n for n, _ in LAYOUTS[entity] if n != key_col)
+    return f"""dim_{entity} AS (
+  SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS {key_col}, {layout}
+  FROM (
+    SELECT {picked}, {", ".join(attrs)},
+           row_number() OVER (PARTITION BY {part} ORDER BY id ASC, {ties}) AS pick
+    FROM staging WHERE {sources[0]} IS NOT NULL
+  ) WHERE pick = 1
+)"""
+
+
+_SQL_DATE_KEY = "CAST(year({0}) * 10000 + month({0}) * 100 + day({0}) AS INTEGER)"
+
+# The six dimensions, the fact and the star over the staging CTEs.
+WAREHOUSE_CTES = STAGING_CTES + ",\n" + ",\n".join(
+    _sql_dimension(e) for e in ("customer", "seller", "product", "store", "supplier")
+) + f""",
+dim_date AS (
+  SELECT {_SQL_DATE_KEY.format("d")} AS date_key, d AS sale_date,
+         CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+         CAST(quarter(d) AS INTEGER) AS quarter, CAST(day(d) AS INTEGER) AS day_of_month,
+         CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week
+  FROM (SELECT DISTINCT sale_date_parsed AS d FROM staged WHERE sale_date_parsed IS NOT NULL)
+),
+fact_sales AS (
+  SELECT s.id AS sale_id, c.customer_key, se.seller_key, p.product_key, st.store_key,
+         su.supplier_key, {_SQL_DATE_KEY.format("s.sale_date_parsed")} AS date_key,
+         s.sale_quantity, s.sale_total_price, s.product_price
+  FROM staged s
+  JOIN dim_customer c ON c.customer_id = s.sale_customer_id
+  JOIN dim_seller se ON se.seller_id = s.sale_seller_id
+  JOIN dim_product p ON p.product_id = s.sale_product_id
+  JOIN dim_store st ON st.store_name = s.store_name AND st.store_city = s.store_city
+                   AND st.store_country = s.store_country
+  JOIN dim_supplier su ON su.supplier_name = s.supplier_name
+  WHERE s.sale_date_parsed IS NOT NULL AND s.sale_quantity IS NOT NULL
+    AND s.sale_total_price IS NOT NULL AND s.product_price IS NOT NULL
+),
+star_sales AS (
+  SELECT f.sale_id, f.sale_quantity, f.sale_total_price, f.product_price,
+         c.customer_id, c.customer_first_name, c.customer_last_name, c.customer_country,
+         p.product_id, p.product_name, p.product_category, p.product_rating, p.product_reviews,
+         st.store_name, st.store_city, st.store_country, su.supplier_name, su.supplier_country,
+         dd.sale_date, dd.year, dd.month, dd.quarter
+  FROM fact_sales f
+  JOIN dim_customer c USING (customer_key)
+  JOIN dim_product p USING (product_key)
+  JOIN dim_store st USING (store_key)
+  JOIN dim_supplier su USING (supplier_key)
+  JOIN dim_date dd USING (date_key)
+)"""
+
+DIM_CUSTOMER_SQL = WAREHOUSE_CTES + "\nSELECT * FROM dim_customer"
+DIM_SELLER_SQL = WAREHOUSE_CTES + "\nSELECT * FROM dim_seller"
+DIM_PRODUCT_SQL = WAREHOUSE_CTES + "\nSELECT * FROM dim_product"
+DIM_STORE_SQL = WAREHOUSE_CTES + "\nSELECT * FROM dim_store"
+DIM_SUPPLIER_SQL = WAREHOUSE_CTES + "\nSELECT * FROM dim_supplier"
+DIM_DATE_SQL = WAREHOUSE_CTES + "\nSELECT * FROM dim_date"
+FACT_SALES_SQL = WAREHOUSE_CTES + "\nSELECT * FROM fact_sales"
+STAR_SALES_SQL = WAREHOUSE_CTES + "\nSELECT * FROM star_sales"

@@ -7,7 +7,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.marts import (
+    MART_CUSTOMER_SALES_SQL, MART_PRODUCT_QUALITY_SQL, MART_PRODUCT_SALES_SQL, MART_STORE_SALES_SQL,
+    MART_SUPPLIER_SALES_SQL, MART_TIME_SALES_SQL,
+)
 from tillstar.operators.reporting import double_sum, top_k
+from tillstar.operators.star import WAREHOUSE_CTES
+
+MART_SQL = {
+    "mart_product_sales": MART_PRODUCT_SALES_SQL,
+    "mart_customer_sales": MART_CUSTOMER_SALES_SQL,
+    "mart_time_sales": MART_TIME_SALES_SQL,
+    "mart_store_sales": MART_STORE_SALES_SQL,
+    "mart_supplier_sales": MART_SUPPLIER_SALES_SQL,
+    "mart_product_quality": MART_PRODUCT_QUALITY_SQL,
+}
 
 
 def row_counts(tables: dict[str, DataFrame],
@@ -37,3 +51,31 @@ def top10_listing(mart_product_sales: DataFrame) -> DataFrame:
         .select("product_name", "total_quantity", "total_revenue", "rank")
         .orderBy("rank")
     )
+
+
+# ---- reference SQL (DuckDB dialect) ------------------------------------------------
+
+VERIFY_ROW_COUNTS_SQL = WAREHOUSE_CTES + """
+SELECT 'staging' AS table_name, count(*) AS row_count FROM staging
+UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+"""
+
+VERIFY_REVENUE_BY_COUNTRY_SQL = WAREHOUSE_CTES + """
+SELECT c.customer_country, CAST(sum(f.sale_total_price) AS DOUBLE) AS total_revenue
+FROM fact_sales f JOIN dim_customer c USING (customer_key)
+GROUP BY c.customer_country
+ORDER BY total_revenue DESC, c.customer_country ASC NULLS FIRST LIMIT 5
+"""
+
+VERIFY_MART_SECTIONS_SQL = WAREHOUSE_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart, section, count(*) AS rows FROM ({sql[len(WAREHOUSE_CTES):]}) GROUP BY section"
+    for name, sql in MART_SQL.items()
+)
+
+VERIFY_TOP10_PRODUCTS_SQL = WAREHOUSE_CTES + f"""
+SELECT product_name, total_quantity, total_revenue, rank
+FROM ({MART_SQL["mart_product_sales"][len(WAREHOUSE_CTES):]})
+WHERE section = 'top10_products' ORDER BY rank
+"""

@@ -115,3 +115,30 @@ def detect_copied_files(landing: DataFrame, records: DataFrame,
         .where(F.col("shared") == F.col("n"))
     )
     return matched.select("file_name", "copy_of")
+
+
+# ---- reference SQL (DuckDB dialect) ------------------------------------------------
+
+VALIDATE_FILE_DELIVERIES_SQL = """
+WITH files AS (
+  SELECT file_name, declared_rows FROM landing_files
+  WHERE regexp_full_match(file_name, '(?s)(MOCK_DATA|mock_data).*\\.csv')
+),
+line_counts AS (SELECT source_file AS file_name, count(*) AS lines FROM sale_records GROUP BY source_file),
+text_counts AS (
+  SELECT file_name,
+         greatest(len(regexp_extract_all(content, '(?:"(?:[^"]|"")*"|[^"\\r\\n])+')) - 1, 0) AS records
+  FROM csv_texts
+),
+counted AS (
+  SELECT f.file_name, CAST(f.declared_rows AS INTEGER) AS declared_rows,
+         CAST(coalesce(l.lines, 0) + coalesce(t.records, 0) AS BIGINT) AS actual_rows
+  FROM files f LEFT JOIN line_counts l USING (file_name) LEFT JOIN text_counts t USING (file_name)
+)
+SELECT file_name, declared_rows, actual_rows,
+       CASE WHEN actual_rows = 0 THEN 'empty'
+            WHEN declared_rows IS NULL THEN 'missing_note'
+            WHEN declared_rows <> actual_rows THEN 'mismatch'
+            ELSE 'ok' END AS status
+FROM counted
+"""

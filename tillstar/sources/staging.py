@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import parse_sale_date
 from tillstar.functions.text import null_if_missing
-from tillstar.schemas import FILE_ID_STRIDE, STAGING_COLUMNS, STAGING_TEXT_COLUMNS
+from tillstar.schemas import (
+    FILE_ID_STRIDE, MISSING_VALUE_TOKENS, STAGING_COLUMNS, STAGING_TEXT_COLUMNS,
+)
 
 
 def normalise_lines(lines: DataFrame) -> DataFrame:
@@ -80,3 +82,94 @@ def late_arriving_sales(records: DataFrame, landing: DataFrame, min_days: int =
         dated.where(late > min_days)
         .select("source_file", "id", "sale_date_parsed", "arrived", late.cast("int").alias("days_late"))
     )
+
+
+# ---- reference SQL (DuckDB dialect) over the input tables --------------------------
+
+def _sql_text_value(name: str) -> str:
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_VALUE_TOKENS)
+    return f"CASE WHEN {name} IN ({tokens}) THEN NULL ELSE {name} END AS {name}"
+
+
+def _sql_staging_columns() -> str:
+    cols = []
+    for name, _ in STAGING_COLUMNS:
+        if name == "id":
+            cols.append(f"CAST(id + {FILE_ID_STRIDE} * file_index AS INTEGER) AS id")
+        elif name in STAGING_TEXT_COLUMNS:
+            cols.append(_sql_text_value(name))
+        else:
+            cols.append(name)
+    return ",\n    ".join(cols)
+
+
+def _sql_parse_date(head: str) -> str:
+    """DuckDB expression reading a date from ``head`` (text already cut at the first space)."""
+    return f"""CASE
+      WHEN regexp_full_match({head}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN
+        try_cast(regexp_extract({head}, '/([0-9]{{4}})$', 1) || '-'
+                 || lpad(regexp_extract({head}, '^([0-9]{{1,2}})/', 1), 2, '0') || '-'
+                 || lpad(regexp_extract({head}, '/([0-9]{{1,2}})/', 1), 2, '0') AS DATE)
+      WHEN regexp_full_match({head}, '[0-9]{{4}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}(T.*)?)?)?') THEN
+        try_cast(substr({head}, 1, 4) || '-'
+                 || lpad(coalesce(nullif(regexp_extract({head}, '^[0-9]{{4}}-([0-9]{{1,2}})', 1), ''), '1'), 2, '0')
+                 || '-'
+                 || lpad(coalesce(nullif(regexp_extract({head}, '^[0-9]{{4}}-[0-9]{{1,2}}-([0-9]{{1,2}})', 1), ''), '1'), 2, '0')
+                 AS DATE)
+    END"""
+
+
+SALES_FILES_CTE = """sales_files AS (
+  SELECT file_name,
+         CAST(row_number() OVER (ORDER BY file_name) - 1 AS INTEGER) AS file_index
+  FROM landing_files
+  WHERE regexp_full_match(file_name, '(?s)(MOCK_DATA|mock_data).*\\.csv')
+)"""
+
+# Sales files with their index, the typed staging rows, and every staging row with
+# its parsed sale date (the common start of the warehouse queries).
+STAGING_CTES = f"""
+WITH {SALES_FILES_CTE},
+file_lines AS (
+  SELECT r.*, f.file_index,
+         row_number() OVER (PARTITION BY r.source_file, r.id) AS copy_no
+  FROM sale_records r JOIN sales_files f ON r.source_file = f.file_name
+),
+staging AS (
+  SELECT
+    {_sql_staging_columns()}
+  FROM file_lines WHERE copy_no = 1
+),
+date_heads AS (
+  SELECT *, split_part(trim(sale_date), ' ', 1) AS date_head FROM staging
+),
+staged AS (
+  SELECT * EXCLUDE (date_head), {_sql_parse_date("date_head")} AS sale_date_parsed
+  FROM date_heads
+)"""
+
+COLLECT_SOURCE_FILES_SQL = STAGING_CTES + "\nSELECT file_name, file_index FROM sales_files"
+INGEST_SALES_FILES_SQL = STAGING_CTES + "\nSELECT * FROM staging"
+PARSE_SALE_DATE_SQL = STAGING_CTES + "\nSELECT id, sale_date, sale_date_parsed FROM staged"
+
+STAGING_REPEATED_LINES_SQL = """
+SELECT source_file, id, count(*) AS copies
+FROM sale_records GROUP BY source_file, id HAVING count(*) > 1
+"""
+
+LATE_ARRIVING_SALES_SQL = f"""
+WITH {SALES_FILES_CTE},
+lines AS (
+  SELECT DISTINCT r.source_file, r.id, split_part(trim(r.sale_date), ' ', 1) AS date_head,
+         CAST(timezone('UTC', f.modified_at) AS DATE) AS arrived
+  FROM sale_records r
+  JOIN sales_files s ON s.file_name = r.source_file
+  JOIN landing_files f ON f.file_name = r.source_file
+),
+dated AS (
+  SELECT source_file, id, {_sql_parse_date("date_head")} AS sale_date_parsed, arrived FROM lines
+)
+SELECT source_file, id, sale_date_parsed, arrived,
+       CAST(date_diff('day', sale_date_parsed, arrived) AS INTEGER) AS days_late
+FROM dated WHERE date_diff('day', sale_date_parsed, arrived) > 30
+"""
