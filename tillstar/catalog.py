@@ -21,7 +21,10 @@ from tillstar.operators.marts import quality as quality_mart
 from tillstar.operators.marts import store as store_mart
 from tillstar.operators.marts import supplier as supplier_mart
 from tillstar.operators.marts import time as time_mart
+from tillstar.plans import publish as publish_ops
+from tillstar.plans import refresh as refresh_ops
 from tillstar.plans import verify
+from tillstar.session import default_output_root
 from tillstar.plans.build import StarBuild
 from tillstar.schemas import STAGING_NAMES
 from tillstar.sources import landing as landing_ops
@@ -351,3 +354,49 @@ def sample_sales_by_country(spark, data_dir):
 
 def customer_identity_clusters(spark, data_dir):
     return identity.customer_identity_clusters(build_for(spark, data_dir).staging)
+
+
+# ---- jobs that write ---------------------------------------------------------------
+
+def output_root(spark: SparkSession, data_dir: str) -> str:
+    """Publication folder for the inputs in ``data_dir`` under the session's warehouse."""
+    import hashlib
+
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{default_output_root(spark)}/{tag}"
+
+
+def build_star_schema(spark, data_dir):
+    b = build_for(spark, data_dir)
+    return refresh_ops.build_star_schema(spark, b.staging, output_root(spark, data_dir) + "/warehouse")
+
+
+def _marts(spark, data_dir) -> dict[str, DataFrame]:
+    star = _star(spark, data_dir)
+    return {name: build(star) for name, build in mart_ops.MARTS.items()}
+
+
+def publish_marts(spark, data_dir):
+    _, sections, _ = publish_ops.publish_marts(
+        spark, _marts(spark, data_dir), output_root(spark, data_dir) + "/marts",
+        refresh_ops.MART_SECTIONS)
+    return sections
+
+
+def export_marts_json(spark, data_dir):
+    return publish_ops.export_json_lines(_marts(spark, data_dir))
+
+
+def refresh_warehouse_and_marts(spark, data_dir):
+    return refresh_ops.refresh(spark, read_table(spark, data_dir, "sale_records"),
+                               read_table(spark, data_dir, "landing_files"),
+                               output_root(spark, data_dir) + "/refresh")
+
+
+def resume_refresh_after_stop(spark, data_dir):
+    """A refresh that stops after the warehouse step, then a restart that completes."""
+    records = read_table(spark, data_dir, "sale_records")
+    landing = read_table(spark, data_dir, "landing_files")
+    root = output_root(spark, data_dir) + "/refresh"
+    refresh_ops.refresh(spark, records, landing, root, until="warehouse")
+    return refresh_ops.resume(spark, records, landing, root)
