@@ -13,7 +13,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators import analytics, approx, checks, identity
+from tillstar.operators import analytics, approx, checks, identity, models
 from tillstar.operators import marts as mart_ops
 from tillstar.operators.marts import customer as customer_mart
 from tillstar.operators.marts import product as product_mart
@@ -400,3 +400,19 @@ def resume_refresh_after_stop(spark, data_dir):
     root = output_root(spark, data_dir) + "/refresh"
     refresh_ops.refresh(spark, records, landing, root, until="warehouse")
     return refresh_ops.resume(spark, records, landing, root)
+
+
+# ---- models ------------------------------------------------------------------------
+
+def forecast_monthly_revenue(spark, data_dir):
+    return models.forecast_monthly_revenue(_star(spark, data_dir))
+
+
+def predict_missing_ratings(spark, data_dir):
+    b = build_for(spark, data_dir)
+    return models.predict_missing_ratings(b.dim("product"), b.star)
+
+
+def customer_segments(spark, data_dir):
+    b = build_for(spark, data_dir)
+    return models.customer_segments(b.star, b.dim("customer"))
