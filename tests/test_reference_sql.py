@@ -73,6 +73,9 @@ CASES = {
     "year_over_year_monthly": analytics.YEAR_OVER_YEAR_MONTHLY_SQL,
     "customer_lifetime_summary": analytics.CUSTOMER_LIFETIME_SUMMARY_SQL,
     "seller_revenue": analytics.SELLER_REVENUE_SQL,
+    "supplier_category_mix": analytics.SUPPLIER_CATEGORY_MIX_SQL,
+    "seller_store_revenue": analytics.SELLER_STORE_REVENUE_SQL,
+    "repeat_purchase_gaps": analytics.REPEAT_PURCHASE_GAPS_SQL,
 }
 
 ORDERED = {"verify_top10_products", "verify_revenue_by_country"}
@@ -85,3 +88,12 @@ def test_query_matches_sql(spark, sf001, name):
     assert df.columns == list(cols)
     actual = [tuple(r) for r in df.collect()]
     assert_same_rows(actual, expected, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
+    df = getattr(catalog, name)(spark, odd_dir)
+    cols, expected = run_sql(CASES[name], odd_dir)
+    assert df.columns == list(cols)
+    actual = [tuple(r) for r in df.collect()]
+    assert_same_rows(actual, expected, ordered=name in ORDERED)

@@ -336,6 +336,19 @@ def seller_revenue(spark, data_dir):
     return analytics.seller_revenue(b.fact, b.dim("seller"))
 
 
+def supplier_category_mix(spark, data_dir):
+    return analytics.supplier_category_mix(_star(spark, data_dir))
+
+
+def seller_store_revenue(spark, data_dir):
+    b = build_for(spark, data_dir)
+    return analytics.seller_store_revenue(b.fact, b.dim("seller"), b.dim("store"))
+
+
+def repeat_purchase_gaps(spark, data_dir):
+    return analytics.repeat_purchase_gaps(_star(spark, data_dir))
+
+
 def approx_distinct_customers_by_country(spark, data_dir):
     return approx.approx_distinct_customers_by_country(_star(spark, data_dir))
 

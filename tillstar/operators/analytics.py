@@ -165,6 +165,69 @@ def seller_revenue(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
         "orders_count", "units")
 
 
+def supplier_category_mix(star: DataFrame) -> DataFrame:
+    """Revenue of each product category at each supplier and its share of that
+    supplier's revenue, to see which suppliers carry which lines.
+
+    The share is taken over the aggregated (supplier, category) rows, so the window
+    holds one row per category of a supplier however many sales the supplier has.
+    """
+    per = star.groupBy("supplier_name", "product_category").agg(
+        double_sum("sale_total_price").alias("revenue"),
+        F.count(F.lit(1)).alias("orders_count"),
+    )
+    supplier_total = F.sum("revenue").over(Window.partitionBy("supplier_name"))
+    return per.select(
+        "supplier_name", "product_category", "revenue", "orders_count",
+        F.try_divide(F.col("revenue"), supplier_total).alias("revenue_share"),
+    )
+
+
+def seller_store_revenue(fact: DataFrame, dim_seller: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Revenue, orders and units of every seller at every store they sold in.
+
+    The fact is aggregated on its two keys before the dimension attributes are
+    joined on, so the joins see one row per (seller, store) pair.
+    """
+    per = fact.groupBy("seller_key", "store_key").agg(
+        double_sum("sale_total_price").alias("total_revenue"),
+        F.count(F.lit(1)).alias("orders_count"),
+        F.sum("sale_quantity").cast("long").alias("units"),
+    )
+    name: Column = person_name(F.col("seller_first_name"), F.col("seller_last_name"))
+    return per.join(dim_seller, "seller_key").join(dim_store, "store_key").select(
+        "seller_id", name.alias("seller_name"), *STORE,
+        "total_revenue", "orders_count", "units")
+
+
+def repeat_purchase_gaps(star: DataFrame) -> DataFrame:
+    """Per customer with two or more purchases: the number of purchases and the
+    median and longest gap in days between consecutive purchases (purchases on the
+    same day are 0 days apart).
+
+    Purchases are first counted per (customer, day), so the ordered window runs
+    over a customer's distinct purchase days, not over all their sales. Each day
+    contributes its gap to the previous day once and a 0-day gap for every further
+    purchase that day; the exact median is a percentile weighted by those counts,
+    which Spark pre-aggregates map-side as (gap, count) pairs.
+    """
+    days = star.groupBy("customer_id", "sale_date").agg(F.count(F.lit(1)).alias("n"))
+    prev = F.lag("sale_date").over(Window.partitionBy("customer_id").orderBy("sale_date"))
+    gaps = days.withColumn("prev_date", prev).select(
+        "customer_id",
+        F.inline(F.array(
+            F.struct(F.datediff(F.col("sale_date"), F.col("prev_date")).alias("gap"),
+                     F.lit(1).alias("freq")),
+            F.struct(F.lit(0).alias("gap"), (F.col("n") - 1).cast("int").alias("freq")),
+        )),
+    ).where(F.col("gap").isNotNull() & (F.col("freq") > 0))
+    return gaps.groupBy("customer_id").agg(
+        (F.sum("freq") + 1).cast("long").alias("purchases"),
+        F.percentile(F.col("gap"), F.lit(0.5), F.col("freq")).alias("median_gap_days"),
+        F.max("gap").cast("int").alias("longest_gap_days"),
+    )
+
+
 # ---- reference SQL (DuckDB dialect) over the warehouse -------------------------------
 
 CUSTOMER_RFM_SQL = WAREHOUSE_CTES + """
@@ -251,3 +314,39 @@ SELECT s.seller_id, concat_ws(' ', s.seller_first_name, s.seller_last_name) AS s
 FROM fact_sales f JOIN dim_seller s USING (seller_key)
 GROUP BY s.seller_id, s.seller_first_name, s.seller_last_name, s.seller_country
 """
+
+SUPPLIER_CATEGORY_MIX_SQL = WAREHOUSE_CTES + """
+, per AS (
+  SELECT supplier_name, product_category, CAST(sum(sale_total_price) AS DOUBLE) AS revenue,
+         count(*) AS orders_count
+  FROM star_sales GROUP BY supplier_name, product_category
+)
+SELECT supplier_name, product_category, revenue, orders_count,
+       CASE WHEN sum(revenue) OVER (PARTITION BY supplier_name) = 0 THEN NULL
+            ELSE revenue / sum(revenue) OVER (PARTITION BY supplier_name) END AS revenue_share
+FROM per
+"""
+
+SELLER_STORE_REVENUE_SQL = WAREHOUSE_CTES + """
+SELECT s.seller_id, concat_ws(' ', s.seller_first_name, s.seller_last_name) AS seller_name,
+       st.store_name, st.store_city, st.store_country,
+       CAST(sum(f.sale_total_price) AS DOUBLE) AS total_revenue,
+       count(*) AS orders_count, CAST(sum(f.sale_quantity) AS BIGINT) AS units
+FROM fact_sales f JOIN dim_seller s USING (seller_key) JOIN dim_store st USING (store_key)
+GROUP BY f.seller_key, f.store_key, s.seller_id, s.seller_first_name, s.seller_last_name,
+         st.store_name, st.store_city, st.store_country
+"""
+
+# Every sale against the customer's previous sale in date order: the plain
+# statement of the gaps, without the per-day pre-aggregation.
+REPEAT_PURCHASE_GAPS_SQL = WAREHOUSE_CTES + """
+, gaps AS (
+  SELECT customer_id,
+         date_diff('day', lag(sale_date) OVER (PARTITION BY customer_id ORDER BY sale_date, sale_id),
+                   sale_date) AS gap
+  FROM star_sales
+)
+SELECT customer_id, CAST(count(*) + 1 AS BIGINT) AS purchases,
+       CAST(median(gap) AS DOUBLE) AS median_gap_days, CAST(max(gap) AS INTEGER) AS longest_gap_days
+FROM gaps WHERE gap IS NOT NULL GROUP BY customer_id
+"""
