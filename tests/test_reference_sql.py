@@ -76,6 +76,7 @@ CASES = {
     "supplier_category_mix": analytics.SUPPLIER_CATEGORY_MIX_SQL,
     "seller_store_revenue": analytics.SELLER_STORE_REVENUE_SQL,
     "repeat_purchase_gaps": analytics.REPEAT_PURCHASE_GAPS_SQL,
+    "product_price_drift": analytics.PRODUCT_PRICE_DRIFT_SQL,
 }
 
 ORDERED = {"verify_top10_products", "verify_revenue_by_country"}

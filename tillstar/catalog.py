@@ -349,6 +349,11 @@ def repeat_purchase_gaps(spark, data_dir):
     return analytics.repeat_purchase_gaps(_star(spark, data_dir))
 
 
+def product_price_drift(spark, data_dir):
+    b = build_for(spark, data_dir)
+    return analytics.product_price_drift(b.fact, b.dim("product"))
+
+
 def approx_distinct_customers_by_country(spark, data_dir):
     return approx.approx_distinct_customers_by_country(_star(spark, data_dir))
 

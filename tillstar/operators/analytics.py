@@ -228,6 +228,36 @@ def repeat_purchase_gaps(star: DataFrame) -> DataFrame:
     )
 
 
+def product_price_drift(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per product and month: the unit prices actually paid (total price / quantity)
+    against the product's list price, to find discount and mark-up periods.
+
+    The month comes from the yyyyMMdd date key, so the fact needs no join to the
+    date dimension; it is aggregated on (product, month) before the product
+    attributes are joined on. Lines with a zero quantity have no unit price but
+    still count as sales.
+    """
+    unit = F.try_divide(F.col("sale_total_price").cast("double"), F.col("sale_quantity"))
+    per = fact.select(
+        "product_key", "sale_quantity", "sale_total_price", unit.alias("unit_price"),
+        (F.col("date_key") / 10000).cast("int").alias("year"),
+        (F.col("date_key") / 100 % 100).cast("int").alias("month"),
+    ).groupBy("product_key", "year", "month").agg(
+        F.count(F.lit(1)).alias("sales_count"),
+        F.sum("sale_quantity").cast("long").alias("units"),
+        double_sum("sale_total_price").alias("revenue"),
+        F.min("unit_price").alias("min_unit_price"),
+        F.max("unit_price").alias("max_unit_price"),
+    )
+    avg_unit = F.try_divide(F.col("revenue"), F.col("units"))
+    return per.join(dim_product, "product_key").select(
+        "product_id", "product_name", "year", "month", "sales_count", "units",
+        F.col("product_price").cast("double").alias("list_price"),
+        avg_unit.alias("avg_unit_price"), "min_unit_price", "max_unit_price",
+        F.try_divide(avg_unit, F.col("product_price").cast("double")).alias("price_to_list_ratio"),
+    )
+
+
 # ---- reference SQL (DuckDB dialect) over the warehouse -------------------------------
 
 CUSTOMER_RFM_SQL = WAREHOUSE_CTES + """
@@ -350,3 +380,26 @@ SELECT customer_id, CAST(count(*) + 1 AS BIGINT) AS purchases,
        CAST(median(gap) AS DOUBLE) AS median_gap_days, CAST(max(gap) AS INTEGER) AS longest_gap_days
 FROM gaps WHERE gap IS NOT NULL GROUP BY customer_id
 """
+
+PRODUCT_PRICE_DRIFT_SQL = WAREHOUSE_CTES + """
+, per AS (
+  SELECT f.product_key, d.year, d.month, count(*) AS sales_count,
+         CAST(sum(f.sale_quantity) AS BIGINT) AS units,
+         CAST(sum(f.sale_total_price) AS DOUBLE) AS revenue,
+         min(CASE WHEN f.sale_quantity = 0 THEN NULL
+                  ELSE CAST(f.sale_total_price AS DOUBLE) / f.sale_quantity END) AS min_unit_price,
+         max(CASE WHEN f.sale_quantity = 0 THEN NULL
+                  ELSE CAST(f.sale_total_price AS DOUBLE) / f.sale_quantity END) AS max_unit_price
+  FROM fact_sales f JOIN dim_date d USING (date_key)
+  GROUP BY f.product_key, d.year, d.month
+),
+priced AS (
+  SELECT p.product_id, p.product_name, per.year, per.month, per.sales_count, per.units,
+         CAST(p.product_price AS DOUBLE) AS list_price,
+         CASE WHEN per.units = 0 THEN NULL ELSE per.revenue / per.units END AS avg_unit_price,
+         per.min_unit_price, per.max_unit_price
+  FROM per JOIN dim_product p USING (product_key)
+)
+SELECT *, CASE WHEN list_price = 0 THEN NULL ELSE avg_unit_price / list_price END AS price_to_list_ratio
+FROM priced
+"""
