@@ -99,3 +99,40 @@ def test_revenue_laws(spark, sf0001):
     assert catalog.customers_by_country(spark, sf0001).agg(F.sum("customers_count")).first()[0] == n
     last = catalog.revenue_pareto_products(spark, sf0001).orderBy(F.col("rank").desc()).first()
     assert abs(last.cumulative_share - 1.0) < 1e-12
+
+
+def test_repeat_purchase_gaps_against_brute_force(spark):
+    import datetime as dt
+    import random
+    import statistics
+
+    from tillstar.operators.analytics import repeat_purchase_gaps
+
+    rnd = random.Random(7)
+    day0 = dt.date(2021, 1, 1)
+    rows = []
+    # customer 1 buys far more often than anyone (a hot key), with many same-day repeats
+    rows += [(1, day0 + dt.timedelta(days=rnd.randint(0, 40))) for _ in range(400)]
+    # customers 2-30: a few purchases each; customer 31 buys once and has no gap
+    for c in range(2, 31):
+        rows += [(c, day0 + dt.timedelta(days=rnd.randint(0, 700))) for _ in range(rnd.randint(2, 6))]
+    rows.append((31, day0))
+    # customer 32: two purchases on one day (gap 0), customer 33: an even number of gaps
+    rows += [(32, day0), (32, day0)]
+    rows += [(33, day0), (33, day0 + dt.timedelta(days=1)), (33, day0 + dt.timedelta(days=11))]
+    star = spark.createDataFrame(rows, "customer_id long, sale_date date").repartition(5)
+
+    got = {r.customer_id: (r.purchases, r.median_gap_days, r.longest_gap_days)
+           for r in repeat_purchase_gaps(star).collect()}
+
+    by_customer = {}
+    for c, d in rows:
+        by_customer.setdefault(c, []).append(d)
+    expected = {}
+    for c, dates in by_customer.items():
+        dates.sort()
+        gaps = [(b - a).days for a, b in zip(dates, dates[1:])]
+        if gaps:
+            expected[c] = (len(dates), float(statistics.median(gaps)), max(gaps))
+    assert got == expected
+    assert 31 not in got and got[32] == (2, 0.0, 0) and got[33] == (3, 5.5, 10)
