@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute
-from tillstar.llm import line_dedup, substring_dedup
+from tillstar.llm import line_dedup, near_dup, substring_dedup
 from tillstar.sources.tables import read_table
 
 PASSAGE = " ".join(f"word{i}" for i in range(60))
@@ -57,3 +57,35 @@ def test_missing_and_repeated_ids(spark, kind):
     assert kept[-1][1] == {"lines": "x", "passages": line + " x"}[kind]
     assert any(PASSAGE in t for i, t in kept if i == 1)
     assert operator(docs.limit(0)).count() == 0
+
+
+def components(docs):
+    return {r[0]: tuple(r[1:]) for r in near_dup.near_duplicates(docs).collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_near_duplicates_of_whole_table(spark, folder, request):
+    docs = read_table(spark, request.getfixturevalue(folder), "documents").where("doc_id is not null").dropDuplicates(["doc_id"])
+    texts = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
+    assert components(docs) == brute.near_duplicates(texts)
+
+
+def test_near_duplicates_of_odd_texts(spark):
+    docs = spark.createDataFrame([*TEXTS.items()], "doc_id long, text string").withColumns(
+        {c: F.lit(1) for c in ("component", "sketch", "first", "leaf", "n_shingles")})
+    assert components(docs) == brute.near_duplicates(TEXTS)
+    assert near_dup.near_duplicates(docs.limit(0)).count() == 0
+    twice = spark.createDataFrame([(None, PASSAGE), (None, None), (3, PASSAGE), (3, None), (5, PASSAGE)], "doc_id long, text string")
+    assert sorted(map(str, near_dup.near_duplicates(twice).select("doc_id", "component_id", "kept").collect())) == sorted(
+        f"Row(doc_id={i}, component_id={c}, kept={k})" for i, c, k in
+        [(None, None, True), (None, None, True), (3, 3, True), (3, 3, True), (5, 3, False)])
+
+
+@pytest.mark.parametrize("cell", [near_dup.CELL_SHINGLES, 20_000])
+def test_large_group_around_one_text(spark, monkeypatch, cell):
+    """Copies with edits of their own are similar to the original, hardly to each other."""
+    monkeypatch.setattr(near_dup, "CELL_SHINGLES", cell)
+    base = [f"w{i}" for i in range(200)]
+    texts = {i: " ".join(w if (k * 7 + i * 13) % 211 > 4 or i == 700 else f"x{i}" for k, w in enumerate(base)) for i in range(1500)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    assert components(docs) == brute.near_duplicates(texts)

@@ -117,6 +117,28 @@ def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
         at, done = to, ends[to - 1]
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str,
+                 divide: int | None = None) -> Iterator[pa.Table]:
+    """Sorted rows dealt anew so that rows with one value of ``column`` come together.
+
+    With ``divide``, a value of more rows than that may be cut where a batch ends.
+    """
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([*rest, batch])
+        values = table.column(column).to_numpy()
+        last = int(np.flatnonzero(values[1:] != values[:-1])[-1]) + 1 if values[0] != values[-1] else 0
+        if divide and len(values) - last > divide:
+            last = len(values)
+        rest = table.slice(last).to_batches()
+        if last:
+            yield table.slice(0, last)
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
 def windows(words: Words, size: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Start and Rabin-Karp hash of every run of ``size`` words inside one text."""
     n = len(words.keys)
