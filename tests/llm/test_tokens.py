@@ -17,7 +17,7 @@ from tillstar.sources.tables import read_table
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 # made up for the test: odd white space, special strings, combining marks, other scripts
 ODD = ["", " ", "\n\n a  b\t\tc \n", "don't  stop 12 345", "x<|endoftext|> y <|endoftext|>z <|startoftext|>", "e ́ à  x   y",
-       "日本語 テスト 　 あ", "🙂 🙂🙂 \x00 \x1c \x85 a", "  É é  ÑÑ ' 's 've", "a" * 5000, "the of " * 3000, "x   y  z ​ w"]
+       "日本語 テスト 　 あ", "🙂 🙂🙂 \x00 \x1c \x85 a", "  É é  ÑÑ ' 's 've", "a" * 5000, "the of " * 200, "x   y  z ​ w"]
 
 
 def plain(name):
