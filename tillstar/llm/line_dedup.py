@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from tillstar.llm.claims import SCHEMA, claim_batch, lost_claims, lost_in_batch, text_key
-from tillstar.llm.texts import WHITE_SPACE
+from tillstar.llm.texts import WHITE_SPACE, bound_batches
 from tillstar.sources.tables import read_table
 
 
@@ -31,7 +31,7 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     keep all lines and take none from others. Rows that share a doc_id count as one
     document. Columns other than doc_id and text are not read.
     """
-    lines = docs.where("doc_id is not null and text is not null").select(
+    lines = bound_batches(docs).where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
     lost = lost_claims(lines.mapInArrow(partial(_line_claims, min_chars=min_chars), SCHEMA))
     return lost.groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("lines")).select(

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.texts import mix, shingle_sets, slices, whole_groups
+from tillstar.llm.texts import bound_batches, mix, shingle_sets, slices, whole_groups
 from tillstar.operators.components import connected_components
 from tillstar.session import ensure_checkpoint_dir
 from tillstar.sources.tables import read_table
@@ -48,7 +48,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) -> DataF
     share a doc_id are judged each by its own text.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = bound_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = texts.mapInArrow(partial(_sketches, words=words), SETS).checkpoint()
     # Copies of one set are linked as they are: its first document stands for all.
     firsts = sets.where("doc_id is not null and n_shingles > 0").groupBy("set1", "set2").agg(

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.texts import slices
+from tillstar.llm.texts import bound_batches, slices
 from tillstar.llm.tokens import PieceEncoder, tokenizer_json
 from tillstar.sources.tables import read_table
 
@@ -128,7 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
                     ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
                 sequence += int(window[-1]) + 1
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, PIECES)
+    return bound_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, PIECES)
 
 
 def packing_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.texts import bound_batches
 from tillstar.sources.tables import read_table
 
 #: Kinds of secrets with a form of their own: pattern, group that must be long enough, its length.
@@ -90,7 +91,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
                      for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, kind)], ["doc_id", "spans"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(scan, SPANS)
+    return bound_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(scan, SPANS)
 
 
 def _is(kind: str) -> Callable[[Column], Column]:

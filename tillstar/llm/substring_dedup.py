@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tillstar.llm.claims import SCHEMA, claim_batch, lost_claims, lost_in_batch, text_key
-from tillstar.llm.texts import Words, mix, slices, windows, words_of
+from tillstar.llm.texts import Words, bound_batches, mix, slices, windows, words_of
 from tillstar.sources.tables import read_table
 
 
@@ -51,7 +51,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.struct("*").alias("doc")).select(
+    return bound_batches(docs).select(F.struct("*").alias("doc")).select(
         F.col("doc.doc_id").cast("long").alias("doc_id"), text_key("doc.text").alias("text_key"), "doc")
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
@@ -22,6 +23,20 @@ BLOCK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
 
+#: Settings that bound what a task exchanges with Python at once. The usual 10,000 rows
+#: can be hundreds of MB of text.
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+
+def bound_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after its session got the settings in BATCHES that it had left open."""
+    conf = docs.sparkSession.conf
+    for key, value in BATCHES.items():
+        if conf.get(key, None) is None:
+            conf.set(key, value)
+    return docs
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.texts import slices
+from tillstar.llm.texts import bound_batches, slices
 from tillstar.llm.tokens import PieceEncoder, tokenizer_json
 from tillstar.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
                     *(pa.ListArray.from_arrays(offsets, pa.array(x[1:] - np.repeat(x[rows[:-1]], per_row), pa.int32()))
                       for x in (chars, total))], ["doc_id", "n_bytes", "ends", "tokens"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(count, PREFIXES)
+    return bound_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(count, PREFIXES)
 
 
 def n_tokens(tokens: str | Column = "tokens") -> Column:

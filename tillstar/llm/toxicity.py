@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tillstar.llm.sql_words import broadcast_if_small
+from tillstar.llm.texts import bound_batches
 from tillstar.session import ensure_checkpoint_dir
 from tillstar.sources.tables import read_table
 
@@ -111,7 +112,7 @@ def fit_chain(texts: DataFrame, labels: DataFrame, categories: list[str], rows:
         "doc_id").agg(*(F.max(c).alias(c) for c in categories))
     share = min(1.0, rows / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = texts.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id").mapInArrow(
+    sample = bound_batches(texts).select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id").mapInArrow(
         _word_sets, "doc_id long, words array<string>, " + ", ".join(f"{c} int" for c in categories)).checkpoint()
     words = _telling_words(sample, categories)
     inputs = sample.select("doc_id", *categories, F.array_intersect(
@@ -165,7 +166,7 @@ def judge_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> D
     """
     marks = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     chain = fit_chain(labelled, marks, ["low_quality", "toxic"])
-    return docs.select(F.struct("*").alias("doc")).withColumn("probability", chain.column(F.col("doc.text"))).withColumn(
+    return bound_batches(docs).select(F.struct("*").alias("doc")).withColumn("probability", chain.column(F.col("doc.text"))).withColumn(
         "toxic", F.col("probability.toxic") >= LEAST_TOXIC)
 
 
