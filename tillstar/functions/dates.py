@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # month/day/year with a 1-2 digit month and day and a 4-digit year.
-MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 # ISO year, year-month or year-month-day (1-2 digit month/day), optional 'T...' suffix.
-ISO_PATTERN = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}(T.*)?)?)?$"
+ISO_PATTERN = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}(T.*)?)?)?\z"
 
 
 def parse_sale_date(text: Column) -> Column:

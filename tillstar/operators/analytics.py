@@ -126,7 +126,7 @@ def revenue_pareto_products(star: DataFrame) -> DataFrame:
     total = per.agg(F.sum("_rev").alias("_total"))
     return _with_global(ranked, total).select(
         "product_id", F.col("_rev").cast("double").alias("revenue"), "rank",
-        (F.col("_cum").cast("double") / F.col("_total").cast("double")).alias("cumulative_share"))
+        F.try_divide(F.col("_cum").cast("double"), F.col("_total").cast("double")).alias("cumulative_share"))
 
 
 def year_over_year_monthly(star: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.unicode import nfc
+from tillstar.operators.components import connected_components
+from tillstar.session import ensure_checkpoint_dir
 
 
 def email_links(staging: DataFrame) -> DataFrame:
@@ -19,40 +21,16 @@ def email_links(staging: DataFrame) -> DataFrame:
         F.col("email").isNotNull() & (F.col("email") != "")).distinct()
 
 
-def connected_components(ids: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component label (smallest id) of every id in ``ids`` over the bipartite graph
-    id - link value given by ``links`` (columns customer_id, email).
-
-    Min-label propagation: each round every link value takes the smallest label of
-    its ids and every id the smallest label of its link values, both as
-    partial-aggregated group-bys (a link value shared by a third of all ids is
-    reduced map-side). Rounds repeat until no label changes; every few rounds the
-    labels are checkpointed to cut the growing lineage.
-    """
-    from tillstar.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(ids.sparkSession)
-    labels = ids.select("customer_id", F.col("customer_id").alias("label")).distinct()
-    links = links.select("customer_id", "email")
-    for round_no in range(max_rounds):
-        by_email = links.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("elabel"))
-        proposed = links.join(by_email, "email").groupBy("customer_id").agg(
-            F.min("elabel").alias("plabel"))
-        updated = labels.join(proposed, "customer_id", "left").select(
-            "customer_id", F.least("label", F.coalesce("plabel", "label")).alias("label"),
-            (F.coalesce(F.col("plabel"), F.col("label")) < F.col("label")).alias("_changed"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where("_changed").limit(1).count() > 0
-        labels = updated.drop("_changed")
-        if not changed:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def customer_identity_clusters(staging: DataFrame) -> DataFrame:
+    """(customer_id, cluster_id, cluster_size) of all ids; cluster_id is the smallest id
+    that shared emails reach, over chains of any length."""
+    ensure_checkpoint_dir(staging.sparkSession)
+    links = email_links(staging).checkpoint()
+    first = links.groupBy("email").agg(F.min("customer_id").alias("first"))
+    linked = connected_components(links.join(first, "email").select("customer_id", "first"))
     ids = staging.where(F.col("sale_customer_id").isNotNull()).select(
         F.col("sale_customer_id").alias("customer_id")).distinct()
-    labels = connected_components(ids, email_links(staging))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+    labels = ids.join(linked, ids.customer_id == linked.id, "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.session import ensure_checkpoint_dir
 
 
 def _asc(cols: list[str]) -> list[Column]:
@@ -21,9 +21,8 @@ def dense_key(df: DataFrame, order: list[str | Column], key_col: str,
 
     Equivalent to ``row_number() OVER (ORDER BY order)`` but spread over range
     partitions instead of one task: rows are range-partitioned and sorted, each row
-    gets its index inside its partition, and the frame is persisted so the sampled
-    range bounds stay fixed for every later pass (lost blocks are recomputed through
-    the same partitioner, so they come back identical). The per-partition row
+    gets its index inside its partition, and the frame is checkpointed, so that the
+    sampled range bounds stay fixed for every later pass and lost executors. The per-partition row
     counts (one number per partition, a table bounded by the partition count) give
     each partition its offset.
 
@@ -31,10 +30,11 @@ def dense_key(df: DataFrame, order: list[str | Column], key_col: str,
     value over all rows up to and including this one in ``order``, computed the same
     way (partition totals, then a running sum inside the partition).
 
-    The persisted frame is appended to ``cached`` when given, so the caller can
+    The checkpointed frame is appended to ``cached`` when given, so the caller can
     release it once the result is no longer needed.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
     running_sums = running_sums or {}
@@ -44,7 +44,7 @@ def dense_key(df: DataFrame, order: list[str | Column], key_col: str,
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id()
                     - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()
     )
     if cached is not None:
         cached.append(ranged)

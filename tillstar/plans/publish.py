@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.schemas import MART_LAYOUTS
+from tillstar.schemas import MART_LAYOUTS, struct_of
 
 
 def new_run_id() -> str:
@@ -76,10 +76,10 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     run = current_run(spark, root)
     if run is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    df = spark.read.parquet(table_path(root, run, name))
-    if name in MART_LAYOUTS:
-        df = df.select(*[F.col(c).cast(t).alias(c) for c, t in MART_LAYOUTS[name]])
-    return df
+    if name not in MART_LAYOUTS:
+        return spark.read.parquet(table_path(root, run, name))
+    df = spark.read.schema(struct_of(MART_LAYOUTS[name])).parquet(table_path(root, run, name))  # may have no file
+    return df.select(*[F.col(c).cast(t).alias(c) for c, t in MART_LAYOUTS[name]])
 
 
 def publish_marts(spark: SparkSession, marts: dict[str, DataFrame], root: str,
