@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.texts import bound_batches, slices
-from tillstar.llm.tokens import PieceEncoder, tokenizer_json
+from tillstar.llm.tokens import shared_encoder, tokenizer_json
 from tillstar.sources.tables import read_table
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -109,7 +109,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: in
     that no text moves and memory stays bounded; a repeated task packs alike.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in slices(batch):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.texts import bound_batches, slices
-from tillstar.llm.tokens import PieceEncoder, tokenizer_json
+from tillstar.llm.tokens import shared_encoder, tokenizer_json
 from tillstar.sources.tables import read_table
 
 PREFIXES = "doc_id long, n_bytes long, ends array<int>, tokens array<int>"
@@ -30,7 +30,7 @@ def prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     ``tokenizers`` file. NULL and empty texts have no bytes and no prefixes.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in batches:
             for part in slices(batch):
                 piece, ends, rows, data = encoder.pieces(part.column("text"))

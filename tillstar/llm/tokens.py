@@ -9,6 +9,7 @@ and its ids are copied to every place where it occurs.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +18,8 @@ from tokenizers import Tokenizer
 
 from tillstar.llm.texts import IS_SPACE, byte_values, span_hashes, text_bytes
 
-#: Distinct pieces that a task remembers, about 50 MB; it starts anew beyond that.
-MEMORY = 1_000_000
+#: Distinct pieces that a Python worker remembers, about 100 MB; it starts anew beyond that.
+MEMORY = 2_000_000
 #: Bytes that can only begin a character other than white space or a combining mark.
 BEGINS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), 0xC3])
 
@@ -67,14 +68,15 @@ class PieceEncoder:
         return np.searchsorted(self.known, distinct)[piece], ends, np.searchsorted(starts, offsets), data
 
     def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [x.ids for i in range(0, len(texts), 5_000)
+               for x in self.tokenizer.encode_batch_fast(texts[i:i + 5_000], add_special_tokens=False)]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
         at = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, int(size.sum()))])
-        order = np.argsort(known := np.concatenate([self.known, keys]))
-        self.known = known[order]
-        self.at = np.concatenate([self.at, at])[order]
-        self.size = np.concatenate([self.size, size])[order]
+        place = np.searchsorted(self.known, keys)  # both are sorted
+        self.known = np.insert(self.known, place, keys)
+        self.at = np.insert(self.at, place, at)
+        self.size = np.insert(self.size, place, size)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the offset of each text's first id."""
@@ -83,3 +85,10 @@ class PieceEncoder:
         ends = np.concatenate([[0], np.cumsum(size)])
         take = np.arange(ends[-1]) + np.repeat(self.at[piece] - ends[:-1], size)
         return self.ids[take], ends[rows]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str) -> PieceEncoder:
+    """The encoder that all tasks of one Python worker use in turn, so that a later task
+    finds the pieces that earlier ones have encoded."""
+    return PieceEncoder(tokenizer)
