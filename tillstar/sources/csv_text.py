@@ -1,66 +1,76 @@
-"""Parsing whole delivered CSV texts (one row per file) into typed staging rows.
+"""Delivered CSV files into typed sales lines: whole folders, or texts held in a table.
 
-Records and fields are cut with JVM regular expressions, so the parse runs inside
-Spark tasks, one file text per row, and scales with the number of files.
+Spark's CSV parser splits the fields in both cases.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.functions.text import null_if_missing
-from tillstar.schemas import STAGING_COLUMNS
+from tillstar.schemas import STAGING_COLUMNS, STAGING_NAMES
 
-# A record: a run of quoted fields (which may hold commas, line breaks and doubled
-# quotes) and unquoted text, ending at a line break outside quotes.
-RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
-# A field: a quoted field or unquoted text up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# A field may be quoted (commas, line breaks and doubled quotes are then part of it) only
+# if it begins with the quote. A record ends at a line break outside such a field.
+FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+(?:"|\z))?+(?:[^,\r\n]++|\r(?!\n))*+'
+RECORD_PATTERN = f"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"
 # A plain decimal number.
 NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+# Doubled quotes stand for one; line breaks inside quotes stay as they are.
+CSV_OPTIONS = {"multiLine": "true", "escape": '"', "lineSep": "\n"}
 
 
 def split_records(content: Column) -> Column:
     """Array of the non-empty records of a CSV text (header included)."""
-    return F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 0)
+    return F.filter(F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 0), lambda r: r != "")
 
 
-def split_fields(record: Column) -> Column:
-    """Array of the raw fields of one record (quotes still on)."""
-    return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
-
-
-def unquote(raw: Column) -> Column:
-    """Value of a raw field: enclosing quotes removed, doubled quotes made single."""
-    inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
-    return F.when(raw.startswith('"') & (F.length(raw) >= 2), inner).otherwise(raw)
+def split_fields(record: Column, n: int = 2 * len(STAGING_COLUMNS)) -> Column:
+    """Array of the first ``n`` fields of one record; empty and missing ones are NULL."""
+    schema = ", ".join(f"c{i} string" for i in range(n))
+    fields = F.from_csv(record, schema, CSV_OPTIONS)
+    return F.array(*[fields.getField(f"c{i}") for i in range(n)])
 
 
 def exact_number(text: Column, dtype: T.DataType) -> Column:
     """The number in ``text`` when it is plain and fits ``dtype`` exactly, else NULL."""
-    wide = text.try_cast(T.DecimalType(38, 10))
-    narrow = wide.try_cast(dtype)
-    return F.when(text.rlike(NUMBER_PATTERN) & (narrow.cast(T.DecimalType(38, 10)) == wide), narrow)
+    scale = dtype.scale if isinstance(dtype, T.DecimalType) else 0
+    decimals = F.rtrim(F.regexp_extract(text, "[.]([0-9]*)", 1), F.lit("0"))
+    number = text.try_cast(T.DecimalType(38, scale)).try_cast(dtype)
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.length(decimals) <= scale), number)
+
+
+def typed(value: Column, dtype: T.DataType) -> Column:
+    """A field's text as a staging value."""
+    return null_if_missing(value) if isinstance(dtype, T.StringType) else exact_number(value, dtype)
 
 
 def parse_csv_texts(texts: DataFrame) -> DataFrame:
     """One typed staging row per data record, fields placed by header name."""
-    recs = texts.select("file_name", split_records(F.col("content")).alias("_recs"))
-    rows = recs.select(
-        "file_name",
-        F.transform(split_fields(F.col("_recs")[0]), unquote).alias("_header"),
-        F.posexplode(F.col("_recs")).alias("_pos", "_rec"),
-    ).where(F.col("_pos") > 0)
-    fields = rows.select("file_name", "_header", split_fields(F.col("_rec")).alias("_raw"))
-    out = [F.col("file_name")]
-    for name, dtype in STAGING_COLUMNS:
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        raw = F.when(pos > 0, F.try_element_at(F.col("_raw"), pos))
-        value = unquote(raw)
-        if isinstance(dtype, T.StringType):
-            out.append(null_if_missing(value).alias(name))
-        else:
-            out.append(exact_number(value, dtype).alias(name))
-    return fields.select(*out)
+    records = texts.select("file_name", split_records(F.col("content")).alias("_records"))
+    lines = records.select("file_name", split_fields(F.col("_records")[0]).alias("_header"),
+                           F.posexplode("_records").alias("_pos", "_record")).where("_pos > 0")
+    fields = lines.select("file_name", "_header", split_fields(F.col("_record")).alias("_fields"))
+    return fields.select("file_name", *[
+        typed(F.try_element_at("_fields", F.nullif(F.array_position("_header", F.lit(name)), F.lit(0)).cast("int")),
+              dtype).alias(name) for name, dtype in STAGING_COLUMNS])
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(lines, listing) of a folder of delivered CSV files.
+
+    ``lines`` has source_file and the staging columns of every ``*.csv`` file, ``listing``
+    has file_name, size_bytes and modified_at of every file. Both are what
+    ``ingest_sales`` and ``refresh`` take. A file whose header has other names, or the
+    names in another order, fails the read.
+    """
+    listing = spark.read.format("binaryFile").load(folder).select(
+        F.url_decode("_metadata.file_name").alias("file_name"), F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"))
+    text = T.StructType([T.StructField(name, T.StringType()) for name in STAGING_NAMES])
+    lines = spark.read.schema(text).options(**CSV_OPTIONS).csv(
+        folder, header=True, enforceSchema=False, pathGlobFilter="*.csv")
+    return lines.select(F.url_decode("_metadata.file_name").alias("source_file"),
+                        *[typed(F.col(name), dtype).alias(name) for name, dtype in STAGING_COLUMNS]), listing
