@@ -89,3 +89,16 @@ def test_large_group_around_one_text(spark, monkeypatch, cell):
     texts = {i: " ".join(w if (k * 7 + i * 13) % 211 > 4 or i == 700 else f"x{i}" for k, w in enumerate(base)) for i in range(1500)}
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
     assert components(docs) == brute.near_duplicates(texts)
+
+
+def test_large_group_around_two_texts(spark, monkeypatch):
+    """Two similar originals share a divided group; each is linked with all of its own copies."""
+    monkeypatch.setattr(near_dup, "CELL_SHINGLES", 20_000)
+    first = [f"w{i}" for i in range(200)]
+    second = [*first[:165], *(f"v{i}" for i in range(35))]
+    texts = {1500: " ".join(first), 1501: " ".join(second)}
+    for i in range(1500):
+        edited = {(i * 13 + k * 41) % 200 for k in range(5)}
+        texts[i] = " ".join(f"x{i}" if k in edited else w for k, w in enumerate((first, second)[i % 2]))
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    assert components(docs) == brute.near_duplicates(texts)

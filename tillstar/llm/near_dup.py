@@ -55,10 +55,19 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) -> DataF
         F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"),
         F.first("nodes").alias("nodes"), F.first("sketch").alias("sketch")).checkpoint()
     places = _similar_places(firsts, percent / 100 - SLACK).checkpoint()
-    cells = _cells(firsts, places)
-    links = texts.join(cells, "doc_id").repartition("cell").sortWithinPartitions("cell").mapInArrow(
-        partial(_exact_links, words=words, percent=percent), "doc_id long, root long")
-    component = connected_components(links)
+    members = _members(firsts, places).checkpoint()
+    large = members.where("parts > 1")
+
+    def compared(cells: DataFrame) -> DataFrame:
+        return texts.join(cells, "doc_id").repartition("cell").sortWithinPartitions("cell").mapInArrow(
+            partial(_exact_links, words=words, percent=percent), "doc_id long, root long")
+
+    if large.isEmpty():
+        component = connected_components(compared(_cells(members)))
+    else:
+        links = compared(_cells(members).unionByName(_divided_cells(large, places))).checkpoint()
+        component = connected_components(links.unionByName(
+            compared(_root_cells(large, places, connected_components(links)))))
     first = firsts.select("set1", "set2", "first").join(
         component, F.col("first") == component.id, "left").select(
         "set1", "set2", F.coalesce("component", "first").alias("component"))
@@ -97,7 +106,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 
 def _similar_places(firsts: DataFrame, least: float) -> DataFrame:
     """(doc_id, root, leaf): documents that look similar to another one of their node.
-    leaf is 0 for a node that was divided further.
+    leaf is 0 for a node that was divided further; root is then its most typical document.
 
     A node's documents are neighbours when rows are sorted by its first token and then
     by the further tokens in the order of its tree. Ranges of that order are spread
@@ -163,31 +172,52 @@ def _labels(linked: np.ndarray) -> np.ndarray:
         label = new
 
 
-def _cells(firsts: DataFrame, places: DataFrame) -> DataFrame:
-    """(cell, doc_id): who has to be compared exactly.
-
-    A group of documents that look similar, directly or through others, is one cell. A
-    larger group is divided: by its leaves, which hold the most similar ones, and into
-    even parts that each also get the document most like the group as a whole.
-    """
+def _members(firsts: DataFrame, places: DataFrame) -> DataFrame:
+    """(doc_id, component, n_shingles, sketch, parts) of all documents that look similar to
+    another one, directly or through others; parts is 1 if their group can be compared whole."""
     group = connected_components(places.select("doc_id", "root"))
     members = places.select("doc_id").distinct().join(group, F.col("doc_id") == group.id, "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("component")).join(
         firsts.select(F.col("first").alias("doc_id"), "n_shingles", "sketch"), "doc_id")
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).alias("parts"))
-    members = members.join(sizes, "component").checkpoint()
-    cells = members.where("parts = 1").select(F.col("component").alias("cell"), "doc_id")
-    large = members.where("parts > 1")
-    if large.isEmpty():
-        return cells
+    return members.join(sizes, "component")
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """(cell, doc_id): groups that are compared whole."""
+    return members.where("parts = 1").select(F.col("component").alias("cell"), "doc_id")
+
+
+def _divided_cells(large: DataFrame, places: DataFrame) -> DataFrame:
+    """(cell, doc_id) of larger groups: their leaves, which hold the most similar documents,
+    and even parts that each also get the document most like the group as a whole."""
     part = F.xxhash64("component", F.pmod(F.xxhash64("doc_id"), "parts"))
     spread = large.select(part.alias("cell"), "doc_id", "component")
     pivots = spread.select("cell", "component").distinct().join(_most_typical(large), "component")
     leaves = places.where("leaf != 0").join(large.select("doc_id"), "doc_id")
-    return (cells.unionByName(spread.select("cell", "doc_id")).unionByName(pivots.select("cell", "doc_id"))
+    return (spread.select("cell", "doc_id").unionByName(pivots.select("cell", "doc_id"))
             .unionByName(leaves.select(F.col("leaf").alias("cell"), "doc_id"))).distinct()
 
 
+def _root_cells(large: DataFrame, places: DataFrame, component: DataFrame) -> DataFrame:
+    """(cell, doc_id) that bring each document of a larger group together with the root of
+    every divided node it was in, unless links join the two already.
+
+    Edited copies are often similar to their original only. A group may hold several
+    originals, each of them the root of some nodes. The followers of a root are dealt
+    into cells of about ``LEAF`` documents, and each cell has the root too.
+    """
+    own, other = (component.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in")) for c in ("doc_id", "root"))
+    pairs = places.where("leaf = 0 and doc_id != root").select("doc_id", "root").distinct().join(
+        large.select("doc_id", "n_shingles"), "doc_id").join(own, "doc_id", "left").join(other, "root", "left").where(
+        F.coalesce("doc_id_in", "doc_id") != F.coalesce("root_in", "root"))
+    sizes = pairs.groupBy("root").agg(F.ceil(F.greatest(
+        F.count("*") / LEAF, F.sum("n_shingles") / CELL_SHINGLES)).alias("parts"))
+    dealt = pairs.join(sizes, "root").select(
+        F.xxhash64("root", F.pmod(F.xxhash64("doc_id"), "parts")).alias("cell"), "doc_id", "root")
+    return dealt.select("cell", "doc_id").unionByName(dealt.select("cell", F.col("root").alias("doc_id"))).distinct()
+
+
 def _most_typical(members: DataFrame) -> DataFrame:
     """(component, doc_id): whose sketch agrees best with the most frequent tokens."""
     tokens = members.select("component", "doc_id", F.posexplode(F.expr(
