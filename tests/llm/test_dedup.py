@@ -1,5 +1,9 @@
 """Line, passage and near-duplicate removal against plain versions of their rules."""
 
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +106,15 @@ def test_large_group_around_two_texts(spark, monkeypatch):
         texts[i] = " ".join(f"x{i}" if k in edited else w for k, w in enumerate((first, second)[i % 2]))
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
     assert components(docs) == brute.near_duplicates(texts)
+
+
+def test_leaves_of_one_node_have_own_names():
+    """A node of many edited copies is divided into leaves of bounded size."""
+    rng = np.random.default_rng(1)
+    usual = rng.integers(0, 256, near_dup.TOKENS)
+    paths = np.where(rng.random((4000, near_dup.TOKENS)) < 0.1, rng.integers(0, 256, (4000, near_dup.TOKENS)), usual)
+    paths = sorted(x.astype(np.uint8).tobytes() for x in paths)
+    table = pa.table({"doc_id": np.arange(4000), "node": np.full(4000, 7), "path": pa.array(paths, pa.binary())})
+    found = pa.Table.from_batches(near_dup._compare(table, 0.66))
+    sizes = Counter(x for x in found.column("leaf").to_pylist() if x)
+    assert len(sizes) > 1 and max(sizes.values()) <= near_dup.LEAF

@@ -155,7 +155,8 @@ def _compare(table: pa.Table, least: float) -> Iterator[pa.RecordBatch]:
         label = _labels(alike)
         near = np.flatnonzero(alike.sum(axis=1) > 1)
         if len(near):
-            leaf = int(mix(np.array([node[i], i], np.int64).astype(np.uint64)).astype(np.int64)[0]) + depth
+            # A document is in one leaf of a node, so its first one names the leaf.
+            leaf = int(mix(mix(node[i:i + 1].astype(np.uint64)) + doc[i:i + 1].astype(np.uint64)).astype(np.int64)[0])
             found.append((doc[i + near], doc[i + label[near]], np.full(len(near), leaf)))
     if found:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["doc_id", "root", "leaf"])
