@@ -9,10 +9,11 @@ rejected, and so are its pages that no rule speaks of.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.sql_words import broadcast_if_small
+from tillstar.session import ensure_checkpoint_dir
 from tillstar.sources.tables import read_table
 
 #: Host and path prefix with the verdict on all pages below, also of subdomains.
@@ -61,43 +62,69 @@ def template(path: Column) -> Column:
 def path_templates(pages: DataFrame) -> DataFrame:
     """(host, template, purity) from pages with host, template and verdict (or NULL).
 
-    All work after the first count is on templates, not pages. Below a host, a first
-    segment with under 1 % of the pages is variable too. Branches are merged if the
-    pages below them, by the rest of their template and by verdict where both have
-    one, spread as those of the host as a whole do (chi-squared test). Pages without a
-    verdict count as half good, so that rejection takes more bad pages than others.
+    All work after the first count is on templates, not pages. The tree of a host is
+    walked from the top, one segment at a time, and each level starts below the branches
+    that the one before has merged. A path that is alone below its parent needs no
+    further level. Pages without a verdict count as half good, so that rejection takes
+    more bad pages than others.
     """
-    counts = pages.groupBy("host", "template").agg(
+    ensure_checkpoint_dir(pages.sparkSession)
+    tree = pages.groupBy("host", "template").agg(
         F.count("*").alias("n"), F.count_if(F.col("verdict") == "allow").alias("good"),
-        F.count_if(F.col("verdict") == "block").alias("bad"))
-    branch = F.regexp_extract("template", "^/[^/]*", 0)
-    shaped = counts.withColumns({"branch": branch, "rest": F.expr("substring(template, length(regexp_extract(template, '^/[^/]*', 0)) + 1)")})
-    by_branch = shaped.groupBy("host", "branch").agg(
-        F.sum("n").alias("branch_n"), F.sum("good").alias("branch_good"), F.sum("bad").alias("branch_bad"))
-    of_host = Window.partitionBy("host")
-    by_branch = by_branch.withColumns({
-        "host_n": F.sum("branch_n").over(of_host), "host_good": F.sum("branch_good").over(of_host),
-        "host_bad": F.sum("branch_bad").over(of_host)})
-    by_rest = shaped.groupBy("host", "rest").agg(F.sum("n").alias("rest_n"))
-    cells = shaped.groupBy("host", "branch", "rest").agg(F.sum("n").alias("n")).join(
-        by_branch, ["host", "branch"]).join(by_rest, ["host", "rest"])
-    expected = F.col("branch_n") * F.col("rest_n") / F.col("host_n")
+        F.count_if(F.col("verdict") == "block").alias("bad")).withColumns(
+        {"parent": F.lit(""), "left": F.col("template")}).checkpoint()
+    done = tree.where("left = ''")
+    while not (tree := tree.where("left != ''")).isEmpty():
+        tree = _merge_branches(tree).checkpoint()
+        done = done.unionByName(tree.where("left = ''"))
+    whole = done.groupBy("host", "parent").agg(
+        F.sum("n").alias("all_n"), F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
+    unknown = F.col("all_n") - F.col("all_good") - F.col("all_bad") + SMOOTHING
+    purity = (F.col("all_good") + unknown / 2) / (F.col("all_n") + SMOOTHING)
+    return done.join(whole.withColumn("purity", purity), ["host", "parent"]).select("host", "template", "purity")
+
+
+def _merge_branches(tree: DataFrame) -> DataFrame:
+    """``tree`` with the next segment of ``left`` moved to ``parent``, as a wildcard if it is variable.
+
+    A segment with under 1 % of the pages below its parent is variable. So are those whose
+    pages, by the rest of their path and by verdict where both have one, spread as
+    those of the parent as a whole do (chi-squared test). Rare rests count as one.
+    """
+    node = ["host", "parent"]
+    branch = F.regexp_extract("left", "^/[^/]*", 0)
+    tree = tree.withColumn("branch", branch).withColumn("rest", F.expr("substring(left, length(branch) + 1)"))
+    sums = [F.sum(c).alias(f"node_{c}") for c in ("n", "good", "bad")]
+    nodes = tree.groupBy(node).agg(*sums, F.count("*").alias("templates")).checkpoint()
+    shared = broadcast_if_small(nodes.where("templates > 1"))
+    often = F.col("n") >= 0.01 * F.col("node_n")
+    # At most a hundred branches and rests of a node are frequent, however many pages it has.
+    branches = tree.groupBy(*node, "branch").agg(*(F.sum(c).alias(c) for c in ("n", "good", "bad"))).join(
+        shared, node).where(often).withColumnsRenamed({c: f"branch_{c}" for c in ("n", "good", "bad")})
+    rests = tree.groupBy(*node, "rest").agg(F.sum("n").alias("n"), F.count("*").alias("holders")).join(
+        shared, node).where(often & (F.col("holders") > 1)).select(*node, "rest", F.col("n").alias("rest_n")).checkpoint()
+    pooled = rests.groupBy(node).agg(F.sum("rest_n").alias("frequent_n"))
+    cells = tree.join(broadcast_if_small(rests), [*node, "rest"], "left").groupBy(
+        *node, "branch", F.when(F.col("rest_n").isNotNull(), F.col("rest")).alias("rest")).agg(
+        F.sum("n").alias("n"), F.max("rest_n").alias("rest_n")).join(broadcast_if_small(branches), [*node, "branch"]).join(
+        broadcast_if_small(pooled), node, "left")
+    rest_n = F.coalesce("rest_n", F.col("node_n") - F.coalesce("frequent_n", F.lit(0)))
+    expected = F.col("branch_n") * rest_n / F.col("node_n")
     judged = F.col("branch_good") + F.col("branch_bad")
-    expected_bad = judged * F.try_divide("host_bad", F.col("host_good") + F.col("host_bad"))
+    expected_bad = judged * F.try_divide("node_bad", F.col("node_good") + F.col("node_bad"))
     expected_good = judged - expected_bad
     by_verdict = sum(F.coalesce(F.try_divide((F.col(x) - e) ** 2, e), F.lit(0.0))
                      for x, e in (("branch_bad", expected_bad), ("branch_good", expected_good)))
-    distance = cells.groupBy("host", "branch").agg(
+    own = cells.groupBy(*node, "branch").agg(
         (F.sum((F.col("n") - expected) ** 2 / expected) / F.count("*")).alias("distance"),
-        F.max(by_verdict).alias("by_verdict"), F.max(F.col("branch_n") < 0.01 * F.col("host_n")).alias("rare"))
-    merged = F.when(F.col("rare") | ((F.col("distance") <= SIMILAR) & (F.col("by_verdict") <= SIMILAR)), "/*").otherwise(
-        F.col("branch"))
-    grouped = shaped.join(distance, ["host", "branch"]).withColumn("merged", merged)
-    whole = grouped.groupBy("host", "merged", "rest").agg(
-        F.sum("n").alias("all_n"), F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
-    unknown = F.col("all_n") - F.col("all_good") - F.col("all_bad") + SMOOTHING
-    purity = (F.col("all_good") + unknown / 2) / (F.col("all_n") + SMOOTHING)
-    return grouped.join(whole.withColumn("purity", purity), ["host", "merged", "rest"]).select("host", "template", "purity")
+        F.max(by_verdict).alias("by_verdict")).where((F.col("distance") > SIMILAR) | (F.col("by_verdict") > SIMILAR)).select(
+        *node, "branch", F.lit(True).alias("own"))
+    alone = F.col("templates").isNull()
+    return tree.join(shared.select(*node, "templates"), node, "left").join(
+        broadcast_if_small(own), [*node, "branch"], "left").select(
+        "host", "template", "n", "good", "bad",
+        F.concat("parent", F.when(alone, F.col("left")).when(F.col("own"), F.col("branch")).otherwise("/*")).alias("parent"),
+        F.when(alone, "").otherwise(F.col("rest")).alias("left"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
