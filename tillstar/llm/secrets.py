@@ -28,9 +28,12 @@ FORMS = {
     "hex": (re.compile("[0-9a-f]{24,}"), 0, 24),
 }
 #: A name, an assignment sign and a value: quoted, or up to white space or a separator.
+#: Only a quoted key block may have line breaks.
 PAIR = re.compile(r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["'\]]?+[ \t]*+(?:=>|:=|=(?!=)|:(?![:/]))[ \t]*+"""
-                  r"""(?:"([^"\n]*+)"|'([^'\n]*+)'|([^\s"'`,;(){}\[\]<>|]++))""")
+                  r"""(?:"((?:-----BEGIN [^"]*?-----END )?+[^"\n]*+)"|'((?:-----BEGIN [^']*?-----END )?+[^'\n]*+)'|([^\s"'`,;(){}\[\]<>|]++))""")
 NAME = re.compile(r"\$?\{?([A-Za-z_][\w.-]*+)\}?")
+#: How the block of a private key begins; it has spaces, unlike other secrets.
+KEY_BLOCK = re.compile("-----BEGIN [A-Z0-9 ]*PRIVATE KEY")
 #: Parts of names and how strongly they say that the value must stay secret.
 SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "credential": 3, "private": 2,
              "token": 2, "apikey": 3, "auth": 1, "key": 1, "salt": 1, "signature": 1, "access": 1}
@@ -52,6 +55,7 @@ def sensitive_literals(text: str) -> set[tuple[int, int]]:
     """Spans of the literals whose names and own looks make a secret likely."""
     literal: dict[str, tuple[str, int, int] | None] = {}
     found = set()
+    own: dict[tuple[int, int], int] = {}  # scores of literals, as a long literal may reach many names
     for m in PAIR.finditer(text):
         group = m.lastindex
         value = m[group], *m.span(group)
@@ -59,8 +63,11 @@ def sensitive_literals(text: str) -> set[tuple[int, int]]:
         if name and name[1] in literal:
             value = literal[name[1]]  # a constant that was set before
         literal[m[1]] = value
-        if name_score(m[1]) + literal_score(value[0]) >= LEAST_SCORE:
-            found.add(value[1:])
+        if (score := name_score(m[1])) > 0:
+            if value[1:] not in own:
+                own[value[1:]] = literal_score(value[0])
+            if score + own[value[1:]] >= LEAST_SCORE:
+                found.add(value[1:])
     return found
 
 
@@ -71,7 +78,7 @@ def name_score(name: str) -> int:
 
 def literal_score(value: str) -> int:
     """Long, mixed and irregular values look like secrets; words and numbers don't."""
-    if len(value) < 8 or len(value) > 4096 or " " in value:
+    if len(value) < 8 or " " in value and not KEY_BLOCK.match(value):
         return -9
     kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^a-zA-Z0-9]"))
     bits = -sum(n / len(value) * log2(n / len(value)) for n in Counter(value).values())
