@@ -30,11 +30,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that an earlier one has. Texts that lose nothing stay as
-    they are, NULL included; a document of which no character is left goes."""
+    they are, NULL included; a document of which only white space is left goes."""
     judged = drop_repeated_lines(docs)
     changed = F.col("n_dropped") > 0
     text = F.when(changed, F.col("kept_text")).otherwise(F.col("doc.text"))
-    return judged.where(~changed | (F.trim("kept_text") != "")).select(
+    return judged.where(~changed | F.col("kept_text").rlike(r"[^\x20\x09-\x0D]")).select(
         *(F.col(f"doc.`{c}`") if c not in ("text", "n_chars") else text.alias(c) if c == "text" else F.when(
             changed, F.length("kept_text")).otherwise(F.col("doc.n_chars")).cast(docs.schema[c].dataType).alias(c)
           for c in docs.columns))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm import brute
 from tillstar.llm import line_dedup, near_dup, substring_dedup
 from tillstar.sources.tables import read_table
@@ -63,6 +64,13 @@ def test_missing_and_repeated_ids(spark, kind):
     assert operator(docs.limit(0)).count() == 0
 
 
+def test_copies_with_blank_lines_go(spark):
+    text = "the first paragraph\n\nthe second paragraph\n \t\nthe third paragraph"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, text + "\nx"), (4, None), (5, "\n\n")], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()}
+    assert left.keys() == {1, 3, 4, 5} and left[1] == text and left[3].strip() == "x"
+
+
 def components(docs):
     return {r[0]: tuple(r[1:]) for r in near_dup.near_duplicates(docs).collect()}
 
