@@ -58,7 +58,7 @@ def pack_lengths(lengths: list[int], size: int) -> list[tuple[int, int, int, int
 
     Documents longer than a window are cut into full windows first, and their rest is
     packed with the other documents, the longest first, each into the tightest window
-    that takes it whole. The few windows that end up neither full nor of a length that
+    that takes it whole. The windows that end up neither full nor of a length that
     needs no padding (a power of two) are then emptied and filled anew in a row,
     with cuts where a window is full; the last one is divided into powers of two.
     """
