@@ -6,10 +6,11 @@ from decimal import Decimal
 
 import pytest
 
+from tillstar.plans import publish
+from tillstar.plans.refresh import EmptyStagingError, load_csv_folder
 from tillstar.schemas import STAGING_NAMES
 from tillstar.sources.csv_text import parse_csv_texts, read_csv_folder
-from tillstar.sources.landing import collect_source_files
-from tillstar.sources.staging import ingest_sales
+from tillstar.sources.landing import NoSalesFilesError
 
 
 def csv_text(rows: list[dict], names: list[str] = STAGING_NAMES, end: str = "\n") -> str:
@@ -52,14 +53,32 @@ def test_numbers_must_fit_exactly(spark):
 
 
 def test_folder_of_files_into_staging(spark, tmp_path):
-    for k, name in enumerate(["MOCK_DATA.csv", "MOCK_DATA (1).csv", "notes.csv"]):
-        rows = [{"id": i, "customer_first_name": f"{k}-{i}", "sale_quantity": "2",
-                 "product_description": "two\nlines"} for i in (1, 2)]
-        (tmp_path / name).write_text(csv_text(rows))
-    (tmp_path / "readme.txt").write_text("not a delivery")
-    lines, listing = read_csv_folder(spark, str(tmp_path))
-    assert listing.count() == 4
-    staging = ingest_sales(lines, collect_source_files(listing)).collect()
-    assert sorted((r.id, r.customer_first_name, r.sale_quantity, r.product_description) for r in staging) == [
-        (1, "1-1", 2, "two\nlines"), (2, "1-2", 2, "two\nlines"),
-        (1001, "0-1", 2, "two\nlines"), (1002, "0-2", 2, "two\nlines")]
+    landing, root = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    files = {"MOCK_DATA.csv": ("\n", 1), "MOCK_DATA (1).csv": ("\r\n", -1), "mock_data+50%.csv": ("\r\n", 1), "notes.csv": ("\n", 1)}
+    for k, (name, (end, step)) in enumerate(files.items()):
+        rows = [{"id": i, "customer_first_name": f"{k}-{i}", "sale_quantity": quantity,
+                 "product_description": "two\r\nlines"} for i, quantity in ((1, "2"), (2, "2"), (2, "2"), (2, "3"))]
+        (landing / name).write_bytes(csv_text(rows, STAGING_NAMES[::step], end).encode())
+    (landing / "readme.txt").write_text("not a delivery")
+    _, listing = read_csv_folder(spark, str(landing))
+    assert {r.file_name for r in listing.collect()} == {*files, "readme.txt"}
+    for _ in range(2):  # a second load replaces the first
+        load_csv_folder(spark, str(landing), root)
+        staging = publish.read_published(spark, root, "staging")
+        assert staging.columns == STAGING_NAMES
+        assert sorted((r.id, r.customer_first_name, r.sale_quantity, r.product_description) for r in staging.collect()) == [
+            (1000 * at + i, f"{k}-{i}", quantity, "two\r\nlines") for at, k in enumerate((1, 0, 2)) for i, quantity in ((1, 2), (2, 2), (2, 3))]
+    report = publish.published_tables(spark, root)["staging"]
+    assert (report["rows_read"], report["row_count"]) == (12, 9)
+
+
+def test_folder_without_sales_keeps_the_last_load(spark, tmp_path):
+    for name, error in (("notes.csv", NoSalesFilesError), ("MOCK_DATA.csv", EmptyStagingError)):
+        landing = tmp_path / name[:4]
+        landing.mkdir()
+        (landing / name).write_text(csv_text([]))
+        with pytest.raises(error):
+            load_csv_folder(spark, str(landing), str(tmp_path / "out"))
+    assert not publish.published_tables(spark, str(tmp_path / "out"))
+    assert not [*(tmp_path / "out" / "runs").glob("*")]  # a failed run leaves nothing behind

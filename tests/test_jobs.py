@@ -5,12 +5,14 @@ import json
 import tempfile
 
 import pytest
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar import catalog
 from tillstar.operators.marts import MARTS
 from tillstar.plans import publish, refresh
-from tillstar.schemas import MART_LAYOUTS, STAGING_COLUMNS, struct_of
+from tillstar.schemas import MART_LAYOUTS, MART_SORT_KEYS, STAGING_COLUMNS, struct_of
 
 
 def test_publish_replaces_sections_and_keeps_column_order(spark, sf0001):
@@ -87,3 +89,35 @@ def test_export_json_round_trip(spark, sf0001):
         return json.dumps(d, sort_keys=True)
     assert sorted(map(key, lines)) == sorted(map(key, expected))
     assert out.groupBy("mart").count().count() == 6
+
+
+def test_marts_rebuilt_from_the_warehouse_lie_in_key_order(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    star = catalog.star_sales(spark, sf0001)
+    refresh.build_star_schema(spark, catalog.ingest_sales_files(spark, sf0001), root)
+    report = {r.mart: (r.sales_read, r.rows_loaded) for r in refresh.rebuild_marts(spark, root, root).collect()}
+    for mart, build in MARTS.items():
+        rows = publish.read_published(spark, root, mart)
+        assert report[mart] == (star.count(), rows.count())
+        assert rows.exceptAll(build(star)).isEmpty()
+        stored = publish.published_tables(spark, root)[mart]["stored_in"]
+        for path in (tmp_path / "runs" / stored / mart).rglob("*.parquet"):
+            part = pq.ParquetFile(path).read(MART_SORT_KEYS[mart]).to_pylist()
+            types = dict(MART_LAYOUTS[mart])
+            keys = [tuple(v if v is not None else "" if isinstance(types[k], T.StringType) else 0 for k, v in row.items())
+                    for row in part]
+            assert keys == sorted(keys), path
+    assert {"fact_sales", "dim_date"} < set(publish.published_tables(spark, root))  # still published
+
+
+def test_empty_star_stops_before_any_mart_is_replaced(spark, sf0001, tmp_path):
+    good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
+    staging = catalog.ingest_sales_files(spark, sf0001)
+    refresh.build_star_schema(spark, staging, good)
+    refresh.rebuild_marts(spark, good, good)
+    before = publish.current_run(spark, good)
+    refresh.build_star_schema(spark, staging.withColumn("sale_date", F.lit("never")), bad)
+    with pytest.raises(refresh.EmptyStarError):
+        refresh.rebuild_marts(spark, bad, good)
+    assert publish.current_run(spark, good) == before
+    assert publish.read_published(spark, good, "mart_time_sales").count() > 0

@@ -45,8 +45,9 @@ def build_for(spark: SparkSession, data_dir: str) -> StarBuild:
     key = (id(spark), data_dir.rstrip("/"))
     with _lock:
         if key not in _builds:
-            _builds[key] = StarBuild(read_table(spark, data_dir, "sale_records"),
-                                     read_table(spark, data_dir, "landing_files"))
+            _builds[key] = refresh_ops.StoredBuild(
+                read_table(spark, data_dir, "sale_records"), read_table(spark, data_dir, "landing_files"),
+                output_root(spark, data_dir) + "/reports")
         return _builds[key]
 
 
@@ -102,7 +103,8 @@ def parse_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.quarantine_reasons(build_for(spark, data_dir).staging)
+    return refresh_ops.publish_quarantine(spark, build_for(spark, data_dir).staging,
+                                          output_root(spark, data_dir) + "/reports")
 
 
 def attribute_conflicts_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,6 +403,13 @@ def publish_marts(spark, data_dir):
     return sections
 
 
+def rebuild_marts_from_warehouse(spark, data_dir):
+    """The warehouse is written first; then the marts come from its tables alone."""
+    root = output_root(spark, data_dir)
+    build_star_schema(spark, data_dir)
+    return refresh_ops.rebuild_marts(spark, root + "/warehouse", root + "/marts")
+
+
 def export_marts_json(spark, data_dir):
     return publish_ops.export_json_lines(_marts(spark, data_dir))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import person_name
-from tillstar.operators.reporting import double_sum, top_k, union_sections
+from tillstar.operators.reporting import double_sum, sales_count, top_k, union_sections
 from tillstar.operators.star import WAREHOUSE_CTES
 from tillstar.schemas import MART_CUSTOMER_SALES
 
@@ -19,7 +19,7 @@ def per_customer(star: DataFrame) -> DataFrame:
         .alias("customer_name"),
         F.first("customer_country").alias("customer_country"),
         double_sum("sale_total_price").alias("total_spent"),
-        F.count(F.lit(1)).alias("sale_rows"),
+        sales_count(star).alias("sale_rows"),
     )
 
 

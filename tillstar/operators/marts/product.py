@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.reporting import double_mean, double_sum, top_k, union_sections
+from tillstar.operators.reporting import double_sum, sales_count, top_k, union_sections
 from tillstar.operators.star import WAREHOUSE_CTES
 from tillstar.schemas import MART_PRODUCT_SALES
 
@@ -30,8 +30,9 @@ def category_revenue(star: DataFrame) -> DataFrame:
 
 def product_ratings(star: DataFrame) -> DataFrame:
     """Sales-weighted mean rating and most reviews per (name, category)."""
+    rating = F.col("product_rating") * (F.col("sale_rows") if "sale_rows" in star.columns else 1)
     return star.groupBy(*GRAIN).agg(
-        double_mean("product_rating").alias("avg_rating"),
+        F.try_divide(F.sum(rating).cast("double"), sales_count(star, "product_rating")).alias("avg_rating"),
         F.max("product_reviews").cast("long").alias("review_count"),
     )
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.stats import safe_corr
+from tillstar.functions.stats import corr_of_groups
 from tillstar.operators.reporting import top_k, union_sections
 from tillstar.operators.star import WAREHOUSE_CTES
 from tillstar.schemas import MART_PRODUCT_QUALITY
@@ -40,8 +40,11 @@ def most_reviews(star: DataFrame, k: int = 10) -> DataFrame:
 
 def rating_sales_correlation(star: DataFrame) -> DataFrame:
     """Exactly one row: Pearson correlation of rating and quantity over sale rows."""
-    return star.agg(
-        safe_corr(F.col("product_rating"), F.col("sale_quantity")).alias("rating_sales_correlation"))
+    if "sale_rows" not in star.columns:
+        star = star.select("product_rating", "sale_quantity", F.lit(1).alias("sale_rows"), (
+            F.col("sale_quantity").cast("decimal(20,0)") * F.col("sale_quantity")).alias("sale_quantity_squared"))
+    return star.agg(corr_of_groups(F.col("product_rating"), F.col("sale_rows"), F.col("sale_quantity"),
+                                   F.col("sale_quantity_squared")).alias("rating_sales_correlation"))
 
 
 QUALITY_SECTIONS = {

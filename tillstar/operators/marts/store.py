@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.reporting import double_sum, top_k, union_sections
+from tillstar.operators.reporting import double_sum, sales_count, top_k, union_sections
 from tillstar.operators.star import WAREHOUSE_CTES
 from tillstar.schemas import MART_STORE_SALES
 
@@ -15,7 +15,7 @@ STORE = ["store_name", "store_city", "store_country"]
 def avg_check_per_store(star: DataFrame) -> DataFrame:
     return star.groupBy(*STORE).agg(
         double_sum("sale_total_price").alias("total_revenue"),
-        F.count(F.lit(1)).alias("orders_count"),
+        sales_count(star).alias("orders_count"),
     ).withColumn("avg_check", F.col("total_revenue") / F.col("orders_count"))
 
 
@@ -27,7 +27,7 @@ def top5_stores(star: DataFrame, k: int = 5) -> DataFrame:
 def sales_by_location(star: DataFrame) -> DataFrame:
     return star.groupBy("store_city", "store_country").agg(
         double_sum("sale_total_price").alias("total_revenue"),
-        F.count(F.lit(1)).alias("orders_count"),
+        sales_count(star).alias("orders_count"),
     )
 
 

@@ -15,7 +15,7 @@ SUPPLIER = ["supplier_name", "supplier_country"]
 def per_supplier(star: DataFrame) -> DataFrame:
     return star.groupBy(*SUPPLIER).agg(
         double_sum("sale_total_price").alias("total_revenue"),
-        double_mean("product_price").alias("avg_product_price"),
+        double_mean("product_price", star).alias("avg_product_price"),
         F.sum("sale_quantity").cast("long").alias("products_sold"),
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.reporting import double_sum, union_sections, with_growth
+from tillstar.operators.reporting import double_sum, sales_count, union_sections, with_growth
 from tillstar.operators.star import WAREHOUSE_CTES
 from tillstar.schemas import MART_TIME_SALES
 
@@ -13,7 +13,7 @@ from tillstar.schemas import MART_TIME_SALES
 def _period_totals(star: DataFrame, grain: list[str]) -> DataFrame:
     return star.groupBy(*grain).agg(
         double_sum("sale_total_price").alias("total_revenue"),
-        F.count(F.lit(1)).alias("orders_count"),
+        sales_count(star).alias("orders_count"),
     ).withColumn("avg_order_size", F.col("total_revenue") / F.col("orders_count"))
 
 

@@ -65,11 +65,21 @@ def union_sections(sections: dict[str, DataFrame], layout) -> DataFrame:
     return out
 
 
+def sales_count(sales: DataFrame, having: str | None = None) -> Column:
+    """Number of sales, or of those with a value in ``having``, as an aggregate.
+
+    A row stands for one sale or, if there is a column ``sale_rows``, for so many, with the
+    sums of their measures in the measures' columns.
+    """
+    rows = F.col("sale_rows") if "sale_rows" in sales.columns else F.lit(1)
+    return F.coalesce(F.sum(F.when(F.col(having).isNotNull(), rows) if having else rows), F.lit(0)).cast("long")
+
+
 def double_sum(c: str) -> Column:
     """Exact decimal sum converted to double."""
     return F.sum(F.col(c)).cast("double")
 
 
-def double_mean(c: str) -> Column:
-    """Mean of the non-NULL values: exact decimal sum / count, in double; NULL if none."""
-    return F.try_divide(F.sum(F.col(c)).cast("double"), F.count(F.col(c)))
+def double_mean(c: str, sales: DataFrame) -> Column:
+    """Mean of a measure over the sales that have it: exact decimal sum / count, in double; NULL if none."""
+    return F.try_divide(F.sum(F.col(c)).cast("double"), sales_count(sales, c))

@@ -9,45 +9,24 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tillstar.operators import star as star_ops
-from tillstar.sources.landing import collect_source_files
-from tillstar.sources.staging import ingest_sales
 
 DIMENSIONS = ("customer", "seller", "product", "store", "supplier")
 
 
 class StarBuild:
-    """Lazily built warehouse pieces over one staging table.
+    """Lazily built warehouse pieces over one staging table."""
 
-    ``staging`` may be given directly (for instance a staging table read back from
-    storage); otherwise it is ingested from delivered ``records`` and the
-    ``landing`` listing and kept for the dimension and fact passes.
-    """
-
-    def __init__(self, records: DataFrame | None = None, landing: DataFrame | None = None,
-                 staging: DataFrame | None = None):
-        self._records = records
-        self._landing = landing
+    def __init__(self, staging: DataFrame | None = None):
         self._staging = staging
         self._dims: dict[str, DataFrame] = {}
         self._cached: list[DataFrame] = []
 
-    @cached_property
-    def files(self) -> DataFrame:
-        return collect_source_files(self._landing)
-
     @cached_property
     def staging(self) -> DataFrame:
-        if self._staging is not None:
-            return self._staging
-        # seven passes read staging (six dimensions and the fact); keep it instead of
-        # re-reading and de-duplicating the delivered lines seven times
-        staging = ingest_sales(self._records, self.files).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(staging)
-        return staging
+        return self._staging
 
     def dim(self, entity: str) -> DataFrame:
         if entity not in self._dims:

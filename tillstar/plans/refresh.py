@@ -8,6 +8,8 @@ star, never from a recomputation that could differ.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from tillstar.operators.marts import MARTS, SECTIONS
 from tillstar.operators.marts import customer, product, quality, store, supplier, time
 from tillstar.plans import publish
 from tillstar.plans.build import DIMENSIONS, StarBuild
+from tillstar.sources.csv_text import read_csv_folder
 from tillstar.sources.landing import collect_source_files
-from tillstar.sources.staging import ingest_sales
+from tillstar.sources.staging import staged_lines
 
 WAREHOUSE_TABLES = ["dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier",
                     "dim_date", "fact_sales"]
@@ -42,27 +45,71 @@ class IntegrityError(RuntimeError):
     """A key or constraint check found violations; the run is not published."""
 
 
+class EmptyStarError(RuntimeError):
+    """No sale joins all of its dimensions, so there is nothing to report."""
+
+
 def _read(spark: SparkSession, root: str, run_id: str, name: str) -> DataFrame:
-    return spark.read.parquet(publish.table_path(root, run_id, name))
+    return publish.read_table(spark, publish.table_path(root, run_id, name), name)
 
 
 def load_staging(spark: SparkSession, records: DataFrame, landing: DataFrame, root: str,
-                 run_id: str) -> tuple[DataFrame, dict[str, int]]:
+                 run_id: str, by_value: bool = False) -> tuple[DataFrame, dict[str, int]]:
     """Write staging as a full reload into the run; report rows read and written.
 
     Fails when no sales file exists (before any work) or no staging row remains
-    (the count is observed during the write, not by a second pass).
+    (the count is observed during the write, not by a second pass). The stored table also
+    tells the file and line of each row, for jobs that follow or withdraw files.
     """
     files = collect_source_files(landing)  # raises when there is no sales file
     read_metric = Observation(f"lines-read-{run_id}")
     observed = records.observe(read_metric, F.count(F.lit(1)).alias("rows_read"))
-    written = publish.write_table(ingest_sales(observed, files), root, run_id, "staging")
+    written = publish.write_table(staged_lines(observed, files, by_value=by_value), root, run_id, "staging")
     if written["rows"] == 0:
         raise EmptyStagingError("no staging row remains after ingestion")
     report = {"rows_read": int(read_metric.get.get("rows_read", 0)), "rows_written": written["rows"]}
     return _read(spark, root, run_id, "staging"), report
 
 
+def publish_staging(spark: SparkSession, records: DataFrame, landing: DataFrame, root: str,
+                    by_value: bool = False) -> DataFrame:
+    """Replace the published staging table by the delivered lines, and return it."""
+    with publish.new_run(spark, root) as run_id:
+        staging, report = load_staging(spark, records, landing, root, run_id, by_value)
+        publish.commit_run(spark, root, run_id, {"staging": report["rows_written"]}, {"staging": report["rows_read"]})
+    return staging
+
+
+def load_csv_folder(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Replace the published staging table by the sales files of a landing folder."""
+    return publish_staging(spark, *read_csv_folder(spark, folder), root, by_value=True)
+
+
+class StoredBuild(StarBuild):
+    """A build from delivered lines whose staging table and star are published under ``root``
+    when first needed, so that every later step scans stored columns and no work is repeated."""
+
+    def __init__(self, records: DataFrame, landing: DataFrame, root: str):
+        super().__init__()
+        self._records, self._landing, self._root = records, landing, root
+
+    @cached_property
+    def files(self) -> DataFrame:
+        return collect_source_files(self._landing)
+
+    @cached_property
+    def staging(self) -> DataFrame:
+        return publish_staging(self._records.sparkSession, self._records, self._landing, self._root)
+
+    @cached_property
+    def star(self) -> DataFrame:
+        spark = self._records.sparkSession
+        with publish.new_run(spark, self._root) as run_id:
+            written = publish.write_table(super().star, self._root, run_id, "star_sales")
+            publish.commit_run(spark, self._root, run_id, {"star_sales": written["rows"]})
+        return _read(spark, self._root, run_id, "star_sales")
+
+
 def build_warehouse(spark: SparkSession, staging: DataFrame, root: str,
                     run_id: str) -> dict[str, int]:
     """Write the six dimensions, then the fact built from the written dimensions."""
@@ -109,6 +156,22 @@ def check_integrity(tables: dict[str, DataFrame]) -> None:
         raise IntegrityError(f"integrity_not_null: {nulls} NULLs in NOT NULL columns")
 
 
+def build_marts(spark: SparkSession, warehouse: dict[str, DataFrame], root: str,
+                run_id: str) -> tuple[dict[str, int], int]:
+    """Write the six marts of a warehouse into the run; rows of each mart, and sales read.
+
+    The star feeds 20 report sections: it is written once, then each section scans only
+    the columns it needs instead of repeating the five joins. Fails when the star is empty.
+    """
+    sales = publish.write_table(star_from_tables(warehouse), root, run_id, "star_sales")["rows"]
+    if sales == 0:
+        raise EmptyStarError("the star holds no sale; the marts stay as they are")
+    star = _read(spark, root, run_id, "star_sales")
+    marts = {name: build(star) for name, build in MARTS.items()}
+    _, _, rows = publish.publish_marts(spark, marts, root, MART_SECTIONS, run_id=run_id, commit=False)
+    return rows, sales
+
+
 STEPS = ("staging", "warehouse", "integrity", "marts")
 
 
@@ -120,44 +183,58 @@ def refresh(spark: SparkSession, records: DataFrame, landing: DataFrame, root: s
     marts) with its row count. ``until`` stops after the named step without
     publishing (a partial run, which later readers and runs ignore).
     """
-    run_id = publish.new_run_id()
-    counts: dict[str, int] = {}
-    staging, report = load_staging(spark, records, landing, root, run_id)
-    counts["staging"] = report["rows_written"]
-    if until == "staging":
-        return _counts_frame(spark, counts)
-    counts.update(build_warehouse(spark, staging, root, run_id))
-    if until == "warehouse":
-        return _counts_frame(spark, counts)
-    tables = read_warehouse(spark, root, run_id)
-    check_integrity(tables)
-    if until == "integrity":
-        return _counts_frame(spark, counts)
-    # the star feeds 20 report sections: write it once, then each section scans only
-    # the columns it needs instead of repeating the five joins
-    publish.write_table(star_from_tables(tables), root, run_id, "star_sales")
-    star = _read(spark, root, run_id, "star_sales")
-    marts = {name: build(star) for name, build in MARTS.items()}
-    _, _, mart_rows = publish.publish_marts(spark, marts, root, MART_SECTIONS, run_id=run_id,
-                                            commit=False)
-    counts.update(mart_rows)
-    if until == "marts":
-        return _counts_frame(spark, counts)
-    publish.commit_run(spark, root, run_id, counts)
+    with publish.new_run(spark, root) as run_id:
+        counts: dict[str, int] = {}
+        staging, report = load_staging(spark, records, landing, root, run_id)
+        counts["staging"] = report["rows_written"]
+        if until == "staging":
+            return _counts_frame(spark, counts)
+        counts.update(build_warehouse(spark, staging, root, run_id))
+        if until == "warehouse":
+            return _counts_frame(spark, counts)
+        tables = read_warehouse(spark, root, run_id)
+        check_integrity(tables)
+        if until == "integrity":
+            return _counts_frame(spark, counts)
+        mart_rows, sales = build_marts(spark, tables, root, run_id)
+        counts.update(mart_rows)
+        if until == "marts":
+            return _counts_frame(spark, counts)
+        publish.commit_run(spark, root, run_id, counts, {"staging": report["rows_read"], **dict.fromkeys(mart_rows, sales)})
     return _counts_frame(spark, counts)
 
 
+def rebuild_marts(spark: SparkSession, warehouse_root: str, root: str) -> DataFrame:
+    """Publish the six marts anew from the warehouse published under ``warehouse_root``,
+    without staging or sales files: (mart, sales_read, rows_loaded)."""
+    warehouse = dict(zip(WAREHOUSE_TABLES, publish.read_published(spark, warehouse_root, *WAREHOUSE_TABLES)))
+    with publish.new_run(spark, root) as run_id:
+        rows, sales = build_marts(spark, warehouse, root, run_id)
+        publish.commit_run(spark, root, run_id, rows, dict.fromkeys(rows, sales))
+    return spark.createDataFrame([(mart, sales, n) for mart, n in rows.items()],
+                                 "mart string, sales_read long, rows_loaded long")
+
+
 def build_star_schema(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
     """Warehouse job: write the six dimensions and the fact from ``staging`` as one
     new run, committed only when all seven tables are complete."""
     if staging.isEmpty():
         raise EmptyStagingError("staging is empty")
-    run_id = publish.new_run_id()
-    counts = build_warehouse(spark, staging, root, run_id)
-    publish.commit_run(spark, root, run_id, counts)
+    with publish.new_run(spark, root) as run_id:
+        counts = build_warehouse(spark, staging, root, run_id)
+        publish.commit_run(spark, root, run_id, counts)
     return _counts_frame(spark, counts)
 
 
+def publish_quarantine(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
+    """Replace the published quarantine table: each staging row that can't enter the fact,
+    once per reason."""
+    with publish.new_run(spark, root) as run_id:
+        written = publish.write_table(checks.quarantine_reasons(staging), root, run_id, "quarantine")
+        publish.commit_run(spark, root, run_id, {"quarantine": written["rows"]})
+    return publish.read_published(spark, root, "quarantine")
+
+
 def resume(spark: SparkSession, records: DataFrame, landing: DataFrame, root: str) -> DataFrame:
     """Restart after a stopped refresh: unfinished runs have no commit record, so
     they are ignored; a fresh complete run is written and published."""

@@ -196,3 +196,13 @@ MART_LAYOUTS = {
     "mart_supplier_sales": MART_SUPPLIER_SALES,
     "mart_product_quality": MART_PRODUCT_QUALITY,
 }
+
+# What the rows of a mart are looked up by: stored rows lie in this order within a section.
+MART_SORT_KEYS = {
+    "mart_product_sales": ["product_name", "product_category"],
+    "mart_customer_sales": ["customer_id", "customer_country"],
+    "mart_time_sales": ["year", "month"],
+    "mart_store_sales": ["store_name", "store_city"],
+    "mart_supplier_sales": ["supplier_name", "supplier_country"],
+    "mart_product_quality": ["product_name", "product_rating"],
+}

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.functions.text import null_if_missing
-from tillstar.schemas import STAGING_COLUMNS, STAGING_NAMES
+from tillstar.schemas import STAGING_COLUMNS
+from tillstar.sources.landing import sales_files
 
 # A field may be quoted (commas, line breaks and doubled quotes are then part of it) only
 # if it begins with the quote. A record ends at a line break outside such a field.
@@ -61,16 +62,15 @@ def parse_csv_texts(texts: DataFrame) -> DataFrame:
 def read_csv_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """(lines, listing) of a folder of delivered CSV files.
 
-    ``lines`` has source_file and the staging columns of every ``*.csv`` file, ``listing``
-    has file_name, size_bytes and modified_at of every file. Both are what
-    ``ingest_sales`` and ``refresh`` take. A file whose header has other names, or the
-    names in another order, fails the read.
+    ``lines`` has source_file and the staging columns of every sales file, ``listing`` has
+    file_name, size_bytes and modified_at of every file. Both are what ``staged_lines`` and
+    ``refresh`` take. Each file's own header places its columns, and its lines may end in LF
+    or CRLF. One task reads a file as a whole, so a single file must stay under 2 GB;
+    deliveries are split at about a thousand lines.
     """
+    # file names come URL-encoded, but for the plus sign
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
     listing = spark.read.format("binaryFile").load(folder).select(
-        F.url_decode("_metadata.file_name").alias("file_name"), F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"))
-    text = T.StructType([T.StructField(name, T.StringType()) for name in STAGING_NAMES])
-    lines = spark.read.schema(text).options(**CSV_OPTIONS).csv(
-        folder, header=True, enforceSchema=False, pathGlobFilter="*.csv")
-    return lines.select(F.url_decode("_metadata.file_name").alias("source_file"),
-                        *[typed(F.col(name), dtype).alias(name) for name, dtype in STAGING_COLUMNS]), listing
+        name, F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").select(name, F.col("value").alias("content"))
+    return parse_csv_texts(sales_files(texts)).withColumnRenamed("file_name", "source_file"), listing

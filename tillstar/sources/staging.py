@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import parse_sale_date
 from tillstar.functions.text import null_if_missing
 from tillstar.schemas import (
-    FILE_ID_STRIDE, MISSING_VALUE_TOKENS, STAGING_COLUMNS, STAGING_TEXT_COLUMNS,
+    FILE_ID_STRIDE, MISSING_VALUE_TOKENS, STAGING_COLUMNS, STAGING_NAMES, STAGING_TEXT_COLUMNS,
 )
 
 
@@ -29,20 +29,29 @@ def distinct_lines(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["source_file", "id"])
 
 
-def ingest_sales(records: DataFrame, files: DataFrame,
-                 stride: int = FILE_ID_STRIDE) -> DataFrame:
-    """Typed staging rows from delivered lines.
+def staged_lines(records: DataFrame, files: DataFrame, stride: int = FILE_ID_STRIDE,
+                 by_value: bool = False) -> DataFrame:
+    """Typed staging rows from delivered lines, each with the file and line it came from.
 
     ``files`` holds (file_name, file_index) of the sales files. Lines of other files
     are dropped, repeated lines count once, ``id`` becomes ``id + stride *
     file_index`` so ids of different files do not meet (unless a file holds more
     than ``stride`` lines), and missing-value tokens in text columns become NULL.
+    Lines of a file are repeats if they share their id or, ``by_value``, all values.
+    The staging columns are followed by ``source_file`` and ``line_id``.
     """
     indexed = files.select(F.col("file_name").alias("source_file"), "file_index")
-    kept = distinct_lines(records.join(indexed, "source_file"))
-    renumbered = kept.withColumn(
+    lines = records.join(indexed, "source_file")
+    kept = lines.dropDuplicates(["source_file", *STAGING_NAMES]) if by_value else distinct_lines(lines)
+    renumbered = kept.withColumn("line_id", F.col("id").cast("int")).withColumn(
         "id", (F.col("id") + F.lit(stride) * F.col("file_index")).cast("int"))
-    return normalise_lines(renumbered).select(*[n for n, _ in STAGING_COLUMNS])
+    return normalise_lines(renumbered).select(*STAGING_NAMES, "source_file", "line_id")
+
+
+def ingest_sales(records: DataFrame, files: DataFrame,
+                 stride: int = FILE_ID_STRIDE) -> DataFrame:
+    """``staged_lines`` as the 50 staging columns alone."""
+    return staged_lines(records, files, stride).select(*STAGING_NAMES)
 
 
 def parse_sale_dates(staging: DataFrame) -> DataFrame:
