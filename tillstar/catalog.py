@@ -24,6 +24,7 @@ from tillstar.operators.marts import time as time_mart
 from tillstar.plans import publish as publish_ops
 from tillstar.plans import refresh as refresh_ops
 from tillstar.plans import verify
+from tillstar.plans.withdraw import withdraw_files
 from tillstar.session import default_output_root
 from tillstar.plans.build import StarBuild
 from tillstar.schemas import STAGING_NAMES
@@ -410,6 +411,14 @@ def rebuild_marts_from_warehouse(spark, data_dir):
     return refresh_ops.rebuild_marts(spark, root + "/warehouse", root + "/marts")
 
 
+def withdraw_copied_files(spark, data_dir):
+    """Everything is built over all files first; then the copies are taken out."""
+    root = output_root(spark, data_dir) + "/copies"
+    refresh_ops.refresh(spark, read_table(spark, data_dir, "sale_records"), read_table(spark, data_dir, "landing_files"),
+                        root, checked=False)
+    return withdraw_files(spark, root, detect_copied_files(spark, data_dir))
+
+
 def export_marts_json(spark, data_dir):
     return publish_ops.export_json_lines(_marts(spark, data_dir))
 

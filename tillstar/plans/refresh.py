@@ -176,12 +176,13 @@ STEPS = ("staging", "warehouse", "integrity", "marts")
 
 
 def refresh(spark: SparkSession, records: DataFrame, landing: DataFrame, root: str,
-            until: str | None = None) -> DataFrame:
+            until: str | None = None, checked: bool = True) -> DataFrame:
     """Run the whole refresh into a new run and publish it.
 
     Returns one row per published table (staging, the warehouse tables and the six
     marts) with its row count. ``until`` stops after the named step without
-    publishing (a partial run, which later readers and runs ignore).
+    publishing (a partial run, which later readers and runs ignore). Unless ``checked``, ids
+    that meet or other violations don't stop the run.
     """
     with publish.new_run(spark, root) as run_id:
         counts: dict[str, int] = {}
@@ -193,7 +194,8 @@ def refresh(spark: SparkSession, records: DataFrame, landing: DataFrame, root: s
         if until == "warehouse":
             return _counts_frame(spark, counts)
         tables = read_warehouse(spark, root, run_id)
-        check_integrity(tables)
+        if checked:
+            check_integrity(tables)
         if until == "integrity":
             return _counts_frame(spark, counts)
         mart_rows, sales = build_marts(spark, tables, root, run_id)
