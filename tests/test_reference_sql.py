@@ -5,7 +5,7 @@ import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tillstar import catalog
-from tillstar.operators import analytics, checks
+from tillstar.operators import analytics, checks, deliveries, inventory
 from tillstar.operators import marts
 from tillstar.operators import star
 from tillstar.operators.marts import customer, product, quality, store, supplier, time
@@ -77,6 +77,9 @@ CASES = {
     "seller_store_revenue": analytics.SELLER_STORE_REVENUE_SQL,
     "repeat_purchase_gaps": analytics.REPEAT_PURCHASE_GAPS_SQL,
     "product_price_drift": analytics.PRODUCT_PRICE_DRIFT_SQL,
+    "reconcile_load_by_file": deliveries.RECONCILE_LOAD_SQL,
+    "monthly_revenue_restatements": deliveries.REVENUE_RESTATEMENTS_SQL,
+    "product_stock_cover": inventory.STOCK_COVER_SQL,
 }
 
 ORDERED = {"verify_top10_products", "verify_revenue_by_country"}

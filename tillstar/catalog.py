@@ -13,7 +13,9 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators import analytics, approx, checks, identity, models
+from tillstar.operators import (
+    analytics, approx, checks, deliveries, identity, inventory, models, profile, recommend,
+)
 from tillstar.operators import marts as mart_ops
 from tillstar.operators.marts import customer as customer_mart
 from tillstar.operators.marts import product as product_mart
@@ -104,8 +106,9 @@ def parse_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh_ops.publish_quarantine(spark, build_for(spark, data_dir).staging,
-                                          output_root(spark, data_dir) + "/reports")
+    """The reasons, published beside the staging table."""
+    return refresh_ops.publish_table(spark, checks.quarantine_reasons(build_for(spark, data_dir).staging),
+                                     output_root(spark, data_dir) + "/reports", "quarantine")
 
 
 def attribute_conflicts_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,6 +299,19 @@ def verify_top10_products(spark, data_dir):
     return verify.top10_listing(mart_ops.mart_product_sales(_star(spark, data_dir)))
 
 
+def reconcile_load_by_file(spark, data_dir):
+    return deliveries.reconcile_load(read_table(spark, data_dir, "sale_records"), read_table(spark, data_dir, "landing_files"),
+                                     build_for(spark, data_dir).lines)
+
+
+def monthly_revenue_restatements(spark, data_dir):
+    return deliveries.revenue_restatements(read_table(spark, data_dir, "sale_records"), read_table(spark, data_dir, "landing_files"))
+
+
+def profile_staging_columns(spark, data_dir):
+    return profile.profile_columns(build_for(spark, data_dir).staging)
+
+
 # ---- analytics -------------------------------------------------------------------
 
 def customer_rfm(spark, data_dir):
@@ -334,6 +350,10 @@ def customer_lifetime_summary(spark, data_dir):
     return analytics.customer_lifetime_summary(_star(spark, data_dir))
 
 
+def product_stock_cover(spark, data_dir):
+    return inventory.stock_cover(build_for(spark, data_dir).staging)
+
+
 def seller_revenue(spark, data_dir):
     b = build_for(spark, data_dir)
     return analytics.seller_revenue(b.fact, b.dim("seller"))
@@ -449,6 +469,14 @@ def predict_missing_ratings(spark, data_dir):
     return models.predict_missing_ratings(b.dim("product"), b.star)
 
 
+def recommend_products(spark, data_dir):
+    """Recommendations, with their hits on hidden purchases published beside those of other choices."""
+    star = _star(spark, data_dir)
+    refresh_ops.publish_table(spark, recommend.recommendation_hits(star), output_root(spark, data_dir) + "/reports",
+                              "recommendation_hits")
+    return recommend.recommend_products(star)
+
+
 def customer_segments(spark, data_dir):
     b = build_for(spark, data_dir)
     return models.customer_segments(b.star, b.dim("customer"))

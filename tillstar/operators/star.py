@@ -3,7 +3,7 @@ denormalised sales relation that feeds the marts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_key, parse_sale_date
@@ -94,15 +94,20 @@ def build_dim_date(staging: DataFrame) -> DataFrame:
 MEASURES = ["sale_quantity", "sale_total_price", "product_price"]
 
 
-def valid_sales(staging: DataFrame) -> DataFrame:
-    """Staging rows that can enter the fact: every key, a readable date and the measures."""
-    parsed = parse_sale_date(F.col("sale_date"))
+def can_enter_fact() -> Column:
+    """Whether a staging row has every key, a readable date and the measures."""
     required = ["sale_customer_id", "sale_seller_id", "sale_product_id", *STORE_KEY,
                 "supplier_name", *MEASURES]
-    cond = parsed.isNotNull()
+    cond = parse_sale_date(F.col("sale_date")).isNotNull()
     for c in required:
         cond = cond & F.col(c).isNotNull()
-    return staging.where(cond).select(
+    return cond
+
+
+def valid_sales(staging: DataFrame) -> DataFrame:
+    """Staging rows that can enter the fact, with the names the warehouse gives them."""
+    parsed = parse_sale_date(F.col("sale_date"))
+    return staging.where(can_enter_fact()).select(
         F.col("id").alias("sale_id"),
         F.col("sale_customer_id").alias("customer_id"),
         F.col("sale_seller_id").alias("seller_id"),

@@ -101,13 +101,17 @@ class StoredBuild(StarBuild):
     def staging(self) -> DataFrame:
         return publish_staging(self._records.sparkSession, self._records, self._landing, self._root)
 
+    @property
+    def lines(self) -> DataFrame:
+        """The staging rows with the file and line that each came from."""
+        spark = self._records.sparkSession
+        self.staging  # written by now
+        stored = publish.published_tables(spark, self._root)["staging"]["stored_in"]
+        return spark.read.parquet(publish.table_path(self._root, stored, "staging"))
+
     @cached_property
     def star(self) -> DataFrame:
-        spark = self._records.sparkSession
-        with publish.new_run(spark, self._root) as run_id:
-            written = publish.write_table(super().star, self._root, run_id, "star_sales")
-            publish.commit_run(spark, self._root, run_id, {"star_sales": written["rows"]})
-        return _read(spark, self._root, run_id, "star_sales")
+        return publish_table(self._records.sparkSession, super().star, self._root, "star_sales")
 
 
 def build_warehouse(spark: SparkSession, staging: DataFrame, root: str,
@@ -228,13 +232,12 @@ def build_star_schema(spark: SparkSession, staging: DataFrame, root: str) -> Dat
     return _counts_frame(spark, counts)
 
 
-def publish_quarantine(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
-    """Replace the published quarantine table: each staging row that can't enter the fact,
-    once per reason."""
+def publish_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace one published table by ``df``, and return it as stored."""
     with publish.new_run(spark, root) as run_id:
-        written = publish.write_table(checks.quarantine_reasons(staging), root, run_id, "quarantine")
-        publish.commit_run(spark, root, run_id, {"quarantine": written["rows"]})
-    return publish.read_published(spark, root, "quarantine")
+        written = publish.write_table(df, root, run_id, name)
+        publish.commit_run(spark, root, run_id, {name: written["rows"]})
+    return _read(spark, root, run_id, name)
 
 
 def resume(spark: SparkSession, records: DataFrame, landing: DataFrame, root: str) -> DataFrame:

@@ -157,6 +157,15 @@ staged AS (
   FROM date_heads
 )"""
 
+# The same rows with the file that each came from.
+STAGED_LINES_CTES = STAGING_CTES + f""",
+lines_by_file AS (
+  SELECT source_file, {_sql_staging_columns()} FROM file_lines WHERE copy_no = 1
+),
+staged_lines AS (
+  SELECT *, {_sql_parse_date("split_part(trim(sale_date), ' ', 1)")} AS sale_date_parsed FROM lines_by_file
+)"""
+
 COLLECT_SOURCE_FILES_SQL = STAGING_CTES + "\nSELECT file_name, file_index FROM sales_files"
 INGEST_SALES_FILES_SQL = STAGING_CTES + "\nSELECT * FROM staging"
 PARSE_SALE_DATE_SQL = STAGING_CTES + "\nSELECT id, sale_date, sale_date_parsed FROM staged"
