@@ -126,3 +126,17 @@ def test_leaves_of_one_node_have_own_names():
     found = pa.Table.from_batches(near_dup._compare(table, 0.66))
     sizes = Counter(x for x in found.column("leaf").to_pylist() if x)
     assert len(sizes) > 1 and max(sizes.values()) <= near_dup.LEAF
+
+
+def test_texts_are_shuffled_once_for_passages(spark, tmp_path):
+    spark.range(40).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(id % 7, 90), x -> string(x))) AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = substring_dedup.substring_dedup_digests(spark, str(tmp_path))
+        assert out.count() == 40
+        out.collect()
+        plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum("ReusedExchange" in line and "doc#" in line for line in plan.split("\n")) == 1

@@ -17,6 +17,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
@@ -35,7 +36,8 @@ def repeated_spans(docs: DataFrame, size: int = 50) -> DataFrame:
     cause none; rows that share a doc_id count as one document. Only documents with
     a span have a row.
     """
-    return _repeated_spans(_keyed(docs), size)
+    return _repeated_spans(_keyed(docs), size).select("doc_id", F.explode("spans").alias("text_key", "found")).select(
+        "doc_id", "text_key", "found.*")
 
 
 def drop_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
@@ -43,9 +45,11 @@ def drop_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     by single spaces), ``n_words`` and ``n_removed``. See repeated_spans for the rule."""
     keyed = _keyed(docs)
     spans = _repeated_spans(keyed, size)
-    # The texts are shuffled once: the join that hashes windows reads the same exchange.
-    kept = keyed.join(spans, ["doc_id", "text_key"], "left").select(
-        "doc", F.expr("doc.text").alias("text"), "starts", "stops")
+    # The texts are shuffled once: this join and the one that hashes windows have the same left
+    # side, with the same key and columns and no filter, so that the second reads its exchange.
+    own = F.try_element_at("spans", "text_key")
+    kept = keyed.join(spans, "doc_id", "left").select(
+        "doc", F.expr("doc.text").alias("text"), own["starts"].alias("starts"), own["stops"].alias("stops"))
     return kept.withColumn("kept", _without_spans("text", "starts", "stops")).select(
         "doc", "kept.kept_text", "kept.n_words", "kept.n_removed")
 
@@ -56,17 +60,17 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_spans(keyed: DataFrame, size: int) -> DataFrame:
+    """(doc_id, spans): for each doc_id its repeated spans by text_key."""
     texts = keyed.where("doc_id is not null").select("doc_id", F.col("doc.text").alias("text"))
     anchors = texts.mapInArrow(partial(_anchors, size=size), "anchor long, key long, doc_id long, shared boolean")
     shared = anchors.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("key"))).where(
         "shared or holders > 1").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    claims = keyed.join(shared, "doc_id", "left").where("anchors is not null").select(
-        "doc_id", "text_key", F.col("doc.text").alias("text"), "anchors").mapInArrow(
+    claims = keyed.join(shared, "doc_id", "left").select("doc_id", "text_key", "doc", "anchors").mapInArrow(
         partial(_window_claims, size=size), SCHEMA)
     spans = lost_claims(claims).groupBy("doc_id", "text_key").agg(
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    return spans.select("doc_id", "text_key", _merged("spans").alias("merged")).select(
-        "doc_id", "text_key", "merged.starts", "merged.stops")
+    return spans.select("doc_id", F.struct("text_key", _merged("spans")).alias("span")).groupBy("doc_id").agg(
+        F.map_from_entries(F.collect_list("span")).alias("spans"))
 
 
 def _window_anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +118,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
 
 def _window_claims(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        texts = pc.struct_field(batch.column("doc"), "text")
+        batch = batch.drop_columns("doc").append_column("text", texts).filter(batch.column("anchors").is_valid())
         for part in slices(batch):
             words = words_of(part.column("text"))
             starts, anchor = _window_anchors(words, size)
