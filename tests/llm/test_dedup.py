@@ -19,7 +19,8 @@ TEXTS = {
     3: "a shared line here\na shared line here\n" + PASSAGE, 4: PASSAGE + " tail", 5: "head\n" + PASSAGE.replace(" ", "\n"),
     6: None, 7: "", 8: "   ", 9: "É shared line here\né shared line here", 10: "é shared line here",
     11: PASSAGE.replace("word30", "word_x"), 12: ("lorem ipsum " * 400).strip(), 13: ("lorem ipsum " * 300).strip(),
-    14: "x" * 300_000, 15: PASSAGE + " nbsp", 16: PASSAGE,
+    14: "x" * 300_000, 17: "ab cd " * 300, 18: "ab cd " * 90 + PASSAGE + " ab cd" * 80, 19: "cd ab " * 40,
+    20: " ".join(["ab cd " * 30 + "ef"] * 4), 15: PASSAGE + " nbsp", 16: PASSAGE,
 }
 DIGESTS = {
     "lines": (line_dedup.drop_repeated_lines, brute.line_dedup, ["n_lines", "n_dropped"]),

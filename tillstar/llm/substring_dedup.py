@@ -137,7 +137,7 @@ def _window_claims(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
             doc, key = (part.column(c).to_numpy()[row] for c in ("doc_id", "text_key"))
             place = (starts - words.rows[row]).astype(np.int32)
             lost = lost_in_batch(h1, h2, doc)
-            yield claim_batch(h1, h2, doc, key, place, place + size, lost).filter(pa.array(~lost))
+            yield _one_claim_a_run(h1[~lost], h2[~lost], doc[~lost], key[~lost], place[~lost], row[~lost], size)
             # neighbouring windows that are lost already travel as one span
             doc, key, place = doc[lost], key[lost], place[lost]
             new = np.ones(len(doc), bool)
@@ -147,6 +147,18 @@ def _window_claims(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
                               np.ones(int(new.sum()), bool))
 
 
+def _one_claim_a_run(h1: np.ndarray, h2: np.ndarray, doc: np.ndarray, key: np.ndarray, place: np.ndarray,
+                     row: np.ndarray, size: int) -> pa.RecordBatch:
+    """Claims of windows, those of equal ones that overlap in a text as one: a short phrase said
+    over and over makes the same window at every turn, and all are lost or kept together."""
+    order = np.lexsort((place, row, h2, h1))
+    h1, h2, doc, key, place, row = (x[order] for x in (h1, h2, doc, key, place, row))
+    new = np.ones(len(h1), bool)
+    new[1:] = (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1]) | (row[1:] != row[:-1]) | (place[1:] > place[:-1] + size)
+    return claim_batch(h1[new], h2[new], doc[new], key[new], place[new], place[np.roll(new, -1)] + size,
+                       np.zeros(int(new.sum()), bool))
+
+
 @F.pandas_udf(StructType().add("starts", ArrayType(IntegerType())).add("stops", ArrayType(IntegerType())))
 def _merged(spans: pd.Series) -> pd.DataFrame:
     starts, stops = [], []
