@@ -34,9 +34,12 @@ PAIR = re.compile(r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["'\]]?+[ \t]*+(?:=>|:=|=
 NAME = re.compile(r"\$?\{?([A-Za-z_][\w.-]*+)\}?")
 #: How the block of a private key begins; it has spaces, unlike other secrets.
 KEY_BLOCK = re.compile("-----BEGIN [A-Z0-9 ]*PRIVATE KEY")
-#: Parts of names and how strongly they say that the value must stay secret.
+#: Words of names and how strongly they say that the value must stay secret. Those of 3 also
+#: count inside longer words (dbpassword), the others alone or run together (authtoken).
 SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "credential": 3, "private": 2,
              "token": 2, "apikey": 3, "auth": 1, "key": 1, "salt": 1, "signature": 1, "access": 1}
+NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+RUN_TOGETHER = re.compile(f"(?:api|client|user|{'|'.join(SENSITIVE)})++s?")
 #: Score from which on a literal counts as a secret.
 LEAST_SCORE = 4
 SPANS = "doc_id long, spans array<struct<kind: string, start: int, stop: int>>"
@@ -72,8 +75,12 @@ def sensitive_literals(text: str) -> set[tuple[int, int]]:
 
 
 def name_score(name: str) -> int:
-    name = re.sub("[^a-z]", "", name[-80:].lower())
-    return max((score for part, score in SENSITIVE.items() if part in name), default=-9)
+    """How sensitive a name is, by the words that signs and capitals divide it into."""
+    words = [w.lower() for w in NAME_WORD.findall(name)]
+    whole = "".join(words)
+    known = {w for w in words if RUN_TOGETHER.fullmatch(w)}
+    return max((score for part, score in SENSITIVE.items()
+                if (part in whole if score == 3 else any(part in w for w in known))), default=-9)
 
 
 def literal_score(value: str) -> int:
