@@ -92,7 +92,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> D
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, least: float = -0.05, min_words: int = 50,
                   max_repeated: int = 50) -> DataFrame:
-    """doc_id, n_words, the counts of text_counts, n_repeat_words, base_failed, score and kept for every row.
+    """doc_id, n_words, the counts of text_counts, n_repeat_words, base_failed, kept and score for every row.
 
     base_failed: fewer than ``min_words`` words, or over ``max_repeated`` percent of
     them in repeated runs. score: mean log ratio of the text's n-grams, 0 for a NULL
@@ -112,7 +112,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, least: float = -0.05, min
         F.coalesce("found.score", F.lit(0.0)).alias("score"))
     return judged.withColumn("base_failed", (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("score") >= least))
+        "kept", ~F.col("base_failed") & (F.col("score") >= least)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
