@@ -1,5 +1,6 @@
 """Token counts and packing against the tokenizers library on whole texts."""
 
+import itertools
 import os
 import zlib
 
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tillstar.llm import packing, token_counts
+from tillstar.llm import packing, token_counts, tokens
 from tillstar.llm.tokens import PieceEncoder, tokenizer_json
 from tillstar.sources.tables import read_table
 
@@ -45,6 +46,19 @@ def test_pieces_encode_as_whole_texts(name):
     check()
 
 
+@pytest.mark.parametrize("letters", ["абвгд", "αβγδε", "天地人口"])
+def test_words_of_any_script_are_remembered_once(letters, monkeypatch):
+    encoder, whole = PieceEncoder(tokenizer_json(FILES[1])), plain(FILES[1])
+    words = ["".join(w) for w in itertools.product(letters, repeat=4)]
+    texts = [" ".join(words[i:] + words[:i]) for i in range(0, 200, 2)]  # made up: the same words in each
+    ids, rows = encoder.encode(pa.array(texts))
+    assert ids[rows[7]:rows[8]].tolist() == whole.encode(texts[7], add_special_tokens=False).ids
+    assert len(encoder.ids) < 2 * (rows[1] + 400)
+    monkeypatch.setattr(tokens, "IDS", 100)
+    encoder.encode(pa.array(texts[:1]))
+    assert len(encoder.ids) <= rows[1]  # forgot the rest
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_counts_of_whole_table(spark, folder, request):
     path = request.getfixturevalue(folder)

@@ -18,10 +18,12 @@ from tokenizers import Tokenizer
 
 from tillstar.llm.texts import IS_SPACE, byte_values, span_hashes, text_bytes
 
-#: Distinct pieces that a Python worker remembers, about 100 MB; it starts anew beyond that.
-MEMORY = 2_000_000
-#: Bytes that can only begin a character other than white space or a combining mark.
-BEGINS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), 0xC3])
+#: Distinct pieces and token ids that a Python worker remembers, about 100 MB together; it
+#: starts anew beyond either.
+PIECES, IDS = 2_000_000, 10_000_000
+#: Bytes that can only begin a character other than white space or a combining mark: those of
+#: ASCII, accented Latin, Greek, Cyrillic, Chinese and Korean words.
+BEGINS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), 0xC3, 0xCE, 0xCF, 0xD0, 0xD1, *range(0xE4, 0xEA), 0xEB, 0xEC])
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -59,7 +61,7 @@ class PieceEncoder:
         ends = np.append(starts[1:], len(data))[:len(starts)]
         keys = span_hashes(data, starts, ends, byte_values(seed=3))
         distinct, where, piece = np.unique(keys, return_index=True, return_inverse=True)
-        if len(self.known) > MEMORY:
+        if len(self.known) > PIECES or len(self.ids) > IDS:
             self.forget()
         new = ~np.isin(distinct, self.known, assume_unique=True)
         if new.any():
