@@ -5,7 +5,7 @@ import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tillstar import catalog
-from tillstar.operators import analytics, checks, deliveries, inventory
+from tillstar.operators import analytics, checks, deliveries, drivers, inventory, recovery
 from tillstar.operators import marts
 from tillstar.operators import star
 from tillstar.operators.marts import customer, product, quality, store, supplier, time
@@ -80,6 +80,9 @@ CASES = {
     "reconcile_load_by_file": deliveries.RECONCILE_LOAD_SQL,
     "monthly_revenue_restatements": deliveries.REVENUE_RESTATEMENTS_SQL,
     "product_stock_cover": inventory.STOCK_COVER_SQL,
+    "fact_product_months": inventory.PRODUCT_MONTHS_SQL,
+    "revenue_change_drivers": drivers.REVENUE_CHANGE_DRIVERS_SQL,
+    "recover_rejected_sales": recovery.RECOVERED_SALES_SQL,
 }
 
 ORDERED = {"verify_top10_products", "verify_revenue_by_country"}

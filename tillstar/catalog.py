@@ -14,7 +14,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import (
-    analytics, approx, checks, deliveries, identity, inventory, models, profile, recommend,
+    analytics, approx, checks, deliveries, drivers, identity, inventory, models, profile, recommend, repurchase,
 )
 from tillstar.operators import marts as mart_ops
 from tillstar.operators.marts import customer as customer_mart
@@ -26,6 +26,7 @@ from tillstar.operators.marts import time as time_mart
 from tillstar.plans import publish as publish_ops
 from tillstar.plans import refresh as refresh_ops
 from tillstar.plans import verify
+from tillstar.plans.recover import recover_sales
 from tillstar.plans.withdraw import withdraw_files
 from tillstar.session import default_output_root
 from tillstar.plans.build import StarBuild
@@ -354,6 +355,16 @@ def product_stock_cover(spark, data_dir):
     return inventory.stock_cover(build_for(spark, data_dir).staging)
 
 
+def fact_product_months(spark, data_dir):
+    """The monthly snapshot, published as a further table of the warehouse."""
+    return refresh_ops.publish_table(spark, inventory.product_months(build_for(spark, data_dir).staging),
+                                     output_root(spark, data_dir) + "/warehouse", "fact_product_months")
+
+
+def revenue_change_drivers(spark, data_dir):
+    return drivers.revenue_change_drivers(_star(spark, data_dir))
+
+
 def seller_revenue(spark, data_dir):
     b = build_for(spark, data_dir)
     return analytics.seller_revenue(b.fact, b.dim("seller"))
@@ -397,6 +408,10 @@ def customer_identity_clusters(spark, data_dir):
     return identity.customer_identity_clusters(build_for(spark, data_dir).staging)
 
 
+def merge_customer_records(spark, data_dir):
+    return identity.merge_customer_records(build_for(spark, data_dir).staging)
+
+
 # ---- jobs that write ---------------------------------------------------------------
 
 def output_root(spark: SparkSession, data_dir: str) -> str:
@@ -431,6 +446,20 @@ def rebuild_marts_from_warehouse(spark, data_dir):
     return refresh_ops.rebuild_marts(spark, root + "/warehouse", root + "/marts")
 
 
+def recover_rejected_sales(spark, data_dir):
+    """The warehouse is written first; then its fact gets the recovered sales."""
+    build_star_schema(spark, data_dir)
+    return recover_sales(spark, build_for(spark, data_dir).staging, output_root(spark, data_dir) + "/warehouse")
+
+
+def repair_clashing_sale_ids(spark, data_dir):
+    """A whole refresh in which no two files share an id; returns the sales with new ids."""
+    root = output_root(spark, data_dir) + "/own_ids"
+    refresh_ops.refresh(spark, read_table(spark, data_dir, "sale_records"), read_table(spark, data_dir, "landing_files"),
+                        root, own_ids=True)
+    return publish_ops.read_published(spark, root, "renumbered_sales")
+
+
 def withdraw_copied_files(spark, data_dir):
     """Everything is built over all files first; then the copies are taken out."""
     root = output_root(spark, data_dir) + "/copies"
@@ -477,6 +506,14 @@ def recommend_products(spark, data_dir):
     return recommend.recommend_products(star)
 
 
+def predict_next_purchases(spark, data_dir):
+    """Probabilities, with their quality on hidden days published beside that of a plain ranking."""
+    star = _star(spark, data_dir)
+    refresh_ops.publish_table(spark, repurchase.purchase_prediction_quality(star), output_root(spark, data_dir) + "/reports",
+                              "purchase_prediction_quality")
+    return repurchase.predict_next_purchases(star)
+
+
 def customer_segments(spark, data_dir):
     b = build_for(spark, data_dir)
     return models.customer_segments(b.star, b.dim("customer"))

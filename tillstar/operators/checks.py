@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import parse_sale_date
@@ -92,8 +92,8 @@ def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def quarantine_reasons(staging: DataFrame) -> DataFrame:
-    """One row per (staging row, failed rule) for rows that cannot enter the fact."""
+def failed_rules() -> Column:
+    """Names of the rules that keep a staging row out of the fact; empty if it can enter."""
     rules = [
         (F.col("sale_customer_id").isNull(), "no_customer_id"),
         (F.col("sale_seller_id").isNull(), "no_seller_id"),
@@ -105,9 +105,13 @@ def quarantine_reasons(staging: DataFrame) -> DataFrame:
         (F.col("sale_quantity").isNull() | F.col("sale_total_price").isNull()
          | F.col("product_price").isNull(), "no_measure"),
     ]
-    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for cond, name in rules]),
-                       lambda r: r.isNotNull())
-    return staging.select("id", F.explode(reasons).alias("reason"))
+    return F.filter(F.array(*[F.when(cond, F.lit(name)) for cond, name in rules]),
+                    lambda r: r.isNotNull())
+
+
+def quarantine_reasons(staging: DataFrame) -> DataFrame:
+    """One row per (staging row, failed rule) for rows that cannot enter the fact."""
+    return staging.select("id", F.explode(failed_rules()).alias("reason"))
 
 
 def attribute_conflicts(staging: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tillstar.plans import publish
 from tillstar.plans.build import DIMENSIONS, StarBuild
 from tillstar.sources.csv_text import read_csv_folder
 from tillstar.sources.landing import collect_source_files
-from tillstar.sources.staging import staged_lines
+from tillstar.sources.staging import clashing_ids, staged_lines, with_own_ids
 
 WAREHOUSE_TABLES = ["dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier",
                     "dim_date", "fact_sales"]
@@ -54,7 +54,7 @@ def _read(spark: SparkSession, root: str, run_id: str, name: str) -> DataFrame:
 
 
 def load_staging(spark: SparkSession, records: DataFrame, landing: DataFrame, root: str,
-                 run_id: str, by_value: bool = False) -> tuple[DataFrame, dict[str, int]]:
+                 run_id: str, by_value: bool = False, name: str = "staging") -> tuple[DataFrame, dict[str, int]]:
     """Write staging as a full reload into the run; report rows read and written.
 
     Fails when no sales file exists (before any work) or no staging row remains
@@ -64,11 +64,22 @@ def load_staging(spark: SparkSession, records: DataFrame, landing: DataFrame, ro
     files = collect_source_files(landing)  # raises when there is no sales file
     read_metric = Observation(f"lines-read-{run_id}")
     observed = records.observe(read_metric, F.count(F.lit(1)).alias("rows_read"))
-    written = publish.write_table(staged_lines(observed, files, by_value=by_value), root, run_id, "staging")
+    written = publish.write_table(staged_lines(observed, files, by_value=by_value), root, run_id, name)
     if written["rows"] == 0:
         raise EmptyStagingError("no staging row remains after ingestion")
     report = {"rows_read": int(read_metric.get.get("rows_read", 0)), "rows_written": written["rows"]}
-    return _read(spark, root, run_id, "staging"), report
+    return _read(spark, root, run_id, name), report
+
+
+def give_own_ids(spark: SparkSession, landing: DataFrame, root: str, run_id: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write the run's staging table from its ``loaded_lines``, with ids that no two files share.
+    The sales that got new ids are written as ``renumbered_sales``."""
+    lines = spark.read.parquet(publish.table_path(root, run_id, "loaded_lines"))
+    counts = {"renumbered_sales": publish.write_table(
+        clashing_ids(lines, collect_source_files(landing)), root, run_id, "renumbered_sales")["rows"]}
+    renumbered = _read(spark, root, run_id, "renumbered_sales")
+    counts["staging"] = publish.write_table(with_own_ids(lines, renumbered), root, run_id, "staging")["rows"]
+    return _read(spark, root, run_id, "staging"), counts
 
 
 def publish_staging(spark: SparkSession, records: DataFrame, landing: DataFrame, root: str,
@@ -180,18 +191,22 @@ STEPS = ("staging", "warehouse", "integrity", "marts")
 
 
 def refresh(spark: SparkSession, records: DataFrame, landing: DataFrame, root: str,
-            until: str | None = None, checked: bool = True) -> DataFrame:
+            until: str | None = None, checked: bool = True, own_ids: bool = False) -> DataFrame:
     """Run the whole refresh into a new run and publish it.
 
     Returns one row per published table (staging, the warehouse tables and the six
     marts) with its row count. ``until`` stops after the named step without
     publishing (a partial run, which later readers and runs ignore). Unless ``checked``, ids
-    that meet or other violations don't stop the run.
+    that meet or other violations don't stop the run. With ``own_ids``, sales whose ids meet
+    between files get new ones first, listed in the published table ``renumbered_sales``.
     """
     with publish.new_run(spark, root) as run_id:
         counts: dict[str, int] = {}
-        staging, report = load_staging(spark, records, landing, root, run_id)
+        staging, report = load_staging(spark, records, landing, root, run_id, name="loaded_lines" if own_ids else "staging")
         counts["staging"] = report["rows_written"]
+        if own_ids:
+            staging, repaired = give_own_ids(spark, landing, root, run_id)
+            counts.update(repaired)
         if until == "staging":
             return _counts_frame(spark, counts)
         counts.update(build_warehouse(spark, staging, root, run_id))

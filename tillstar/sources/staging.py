@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import parse_sale_date
 from tillstar.functions.text import null_if_missing
+from tillstar.operators.keys import dense_key
 from tillstar.schemas import (
     FILE_ID_STRIDE, MISSING_VALUE_TOKENS, STAGING_COLUMNS, STAGING_NAMES, STAGING_TEXT_COLUMNS,
 )
@@ -54,6 +55,27 @@ def ingest_sales(records: DataFrame, files: DataFrame,
     return staged_lines(records, files, stride).select(*STAGING_NAMES)
 
 
+def clashing_ids(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """(source_file, line_id, old_id, new_id) of sales whose id a file of lower index has too.
+
+    ``lines`` are ``staged_lines``. New ids follow the highest one, in order of old id and file.
+    """
+    indexed = lines.select("source_file", "line_id", F.col("id").alias("old_id")).join(
+        files.select(F.col("file_name").alias("source_file"), "file_index"), "source_file")
+    shared = indexed.groupBy("old_id").agg(F.min("file_index").alias("keeps"), F.count("*").alias("n")).where("n > 1")
+    moved = indexed.join(shared.select("old_id", "keeps"), "old_id").where("file_index > keeps")
+    top = lines.agg(F.max("id").alias("top"))
+    return dense_key(moved, ["old_id", "file_index"], "place").crossJoin(F.broadcast(top)).select(
+        "source_file", "line_id", "old_id", (F.col("top") + F.col("place")).cast("int").alias("new_id"))
+
+
+def with_own_ids(lines: DataFrame, renumbered: DataFrame) -> DataFrame:
+    """``staged_lines`` with the new ids of ``clashing_ids``; nothing else changes."""
+    new = renumbered.select("source_file", "line_id", "new_id")
+    return lines.join(new, ["source_file", "line_id"], "left").withColumn(
+        "id", F.coalesce("new_id", "id")).select(lines.columns)
+
+
 def parse_sale_dates(staging: DataFrame) -> DataFrame:
     """id, sale_date (text as given) and sale_date_parsed for every staging row."""
     return staging.select("id", "sale_date",
@@ -168,6 +190,16 @@ staged_lines AS (
 
 COLLECT_SOURCE_FILES_SQL = STAGING_CTES + "\nSELECT file_name, file_index FROM sales_files"
 INGEST_SALES_FILES_SQL = STAGING_CTES + "\nSELECT * FROM staging"
+RENUMBERED_SALES_SQL = STAGING_CTES + f""",
+numbered AS (
+  SELECT source_file, id AS line_id, CAST(id + {FILE_ID_STRIDE} * file_index AS INTEGER) AS old_id, file_index,
+         min(file_index) OVER (PARTITION BY id + {FILE_ID_STRIDE} * file_index) AS keeps
+  FROM file_lines WHERE copy_no = 1
+)
+SELECT source_file, line_id, old_id,
+       CAST((SELECT max(old_id) FROM numbered) + row_number() OVER (ORDER BY old_id, file_index) AS INTEGER) AS new_id
+FROM numbered WHERE file_index > keeps
+"""
 PARSE_SALE_DATE_SQL = STAGING_CTES + "\nSELECT id, sale_date, sale_date_parsed FROM staged"
 
 STAGING_REPEATED_LINES_SQL = """
