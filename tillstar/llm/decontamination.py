@@ -47,11 +47,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 5, perc
         "doc_id", "text_key", "item_id").distinct()
     found = pairs.groupBy("doc_id", "text_key").agg(F.collect_list("item_id").alias("item_ids")).checkpoint()
     suspects = texts.select("doc_id", _text_key(), "text").join(
-        broadcast_if_small(found.withColumnsRenamed({"doc_id": "id", "text_key": "key"})),
+        broadcast_if_small(found.withColumnsRenamed({"doc_id": "id", "text_key": "key"}), "item_ids"),
         F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
     held = suspects.select("doc_id", "text_key", "item_ids", _shingle_set("text", size).alias("held")).select(
         "doc_id", "text_key", "held", F.explode("item_ids").alias("item_id"))
-    return held.join(broadcast_if_small(items), "item_id").select(
+    return held.join(broadcast_if_small(items, "item"), "item_id").select(
         "doc_id", "text_key", "item_id", F.size(F.array_intersect("item", "held")).alias("n_shared"),
         F.size("item").alias("n_item")).where(100 * F.col("n_shared") >= percent * F.col("n_item")).distinct()
 

@@ -32,7 +32,11 @@ def shingles(words: Column, size: int) -> Column:
     return let(F.transform(words, lambda w: F.xxhash64(w)), runs)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, array: str | None = None) -> DataFrame:
     """``table`` with a broadcast hint if counting shows that it is small; the planner
-    picks a shuffle join for a larger one."""
-    return F.broadcast(table) if table.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else table
+    picks a shuffle join for a larger one. The entries of an ``array`` column count as rows."""
+    if array:
+        entries = table.agg(F.sum(F.size(array) + 1)).first()[0] or 0
+    else:
+        entries = table.limit(SMALL_ROWS + 1).count()
+    return F.broadcast(table) if entries <= SMALL_ROWS else table

@@ -60,12 +60,13 @@ def template(path: Column) -> Column:
 
 
 def path_templates(pages: DataFrame) -> DataFrame:
-    """(host, template, purity) from pages with host, template and verdict (or NULL).
+    """(host, template, purity) from pages with host, template and verdict (or NULL), for all
+    templates that may be rejected and have pages without a verdict.
 
     All work after the first count is on templates, not pages. The tree of a host is
     walked from the top, one segment at a time, and each level starts below the branches
     that the one before has merged. A path that is alone below its parent needs no
-    further level. Pages without a verdict count as half good, so that rejection takes
+    further level, nor do paths below a parent with too few bad pages to reject anything. Pages without a verdict count as half good, so that rejection takes
     more bad pages than others.
     """
     ensure_checkpoint_dir(pages.sparkSession)
@@ -74,7 +75,7 @@ def path_templates(pages: DataFrame) -> DataFrame:
         F.count_if(F.col("verdict") == "block").alias("bad")).withColumns(
         {"parent": F.lit(""), "left": F.col("template")}).checkpoint()
     done = tree.where("left = ''")
-    while not (tree := tree.where("left != ''")).isEmpty():
+    while not (tree := _undecided(tree.where("left != ''"))).isEmpty():
         tree = _merge_branches(tree).checkpoint()
         done = done.unionByName(tree.where("left = ''"))
     whole = done.groupBy("host", "parent").agg(
@@ -84,6 +85,16 @@ def path_templates(pages: DataFrame) -> DataFrame:
     return done.join(whole.withColumn("purity", purity), ["host", "parent"]).select("host", "template", "purity")
 
 
+def _undecided(tree: DataFrame) -> DataFrame:
+    """``tree`` without the nodes of which no part can be rejected, even one of all their bad
+    pages and no other, and those whose pages all have a verdict by a rule."""
+    node = ["host", "parent"]
+    enough = SMOOTHING * (0.5 / LEAST_PURITY - 1)
+    open_nodes = tree.groupBy(node).agg(*(F.sum(c).alias(c) for c in ("n", "good", "bad"))).where(
+        (F.col("bad") > enough) & (F.col("n") > F.col("good") + F.col("bad")))
+    return tree.join(open_nodes.select(node), node, "left_semi").checkpoint()
+
+
 def _merge_branches(tree: DataFrame) -> DataFrame:
     """``tree`` with the next segment of ``left`` moved to ``parent``, as a wildcard if it is variable.
 
