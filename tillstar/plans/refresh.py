@@ -63,8 +63,8 @@ def load_staging(spark: SparkSession, records: DataFrame, landing: DataFrame, ro
     """
     files = collect_source_files(landing)  # raises when there is no sales file
     read_metric = Observation(f"lines-read-{run_id}")
-    observed = records.observe(read_metric, F.count(F.lit(1)).alias("rows_read"))
-    written = publish.write_table(staged_lines(observed, files, by_value=by_value), root, run_id, name)
+    lines = staged_lines(records, files, by_value=by_value, rows_read=read_metric)
+    written = publish.write_table(lines, root, run_id, name)
     if written["rows"] == 0:
         raise EmptyStagingError("no staging row remains after ingestion")
     report = {"rows_read": int(read_metric.get.get("rows_read", 0)), "rows_written": written["rows"]}
