@@ -29,3 +29,17 @@ def test_only_repeated_lines_are_shuffled_whole(spark):
     found = sorted((r["source_file"], r["line_id"] or 0, r["id"]) for r in staged.collect())
     assert found == [("MOCK_DATA (1).csv", 2, 2), ("MOCK_DATA.csv", 0, None), ("MOCK_DATA.csv", 1, 1001),
                      ("MOCK_DATA.csv", 2, 1002), ("MOCK_DATA.csv", 3, 1003)]
+
+
+def test_sales_that_lack_no_key_are_spread(spark):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        rejected = rejected_sales(staging_frame(spark, [{"sale_date": "none"}] * 800))
+        sizes = [r["count"] for r in rejected.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 800 and max(sizes) < 400

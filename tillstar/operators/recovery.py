@@ -48,8 +48,11 @@ def rejected_sales(staging: DataFrame) -> DataFrame:
         sources = ENTITIES[entity][1]
         missing = reduce(or_, (F.col(c).isNull() for c in sources))
         fits = reduce(and_, (F.col(c).isNull() | (F.col(c) == F.col("known")[c]) for c in sources))
-        rows = rows.withColumn("text", F.when(missing, _comparable(text))).join(known_keys(staging, entity), "text", "left").withColumns(
-            {c: F.when(missing & fits, F.col("known")[c]).otherwise(F.col(c)) for c in sources}).drop("text", "known")
+        asked = F.when(missing, _comparable(text))
+        # rows that ask for nothing are joined by their id, so that they don't meet in one task
+        rows = rows.withColumns({"asks": asked.isNotNull(), "text": F.coalesce(asked, F.col("id").cast("string"))}).join(
+            known_keys(staging, entity).withColumn("asks", F.lit(True)), ["asks", "text"], "left").withColumns(
+            {c: F.when(missing & fits, F.col("known")[c]).otherwise(F.col(c)) for c in sources}).drop("asks", "text", "known")
     return rows.withColumn("recovered", F.size(failed_rules()) == 0)
 
 
