@@ -31,6 +31,16 @@ def test_only_repeated_lines_are_shuffled_whole(spark):
                      ("MOCK_DATA.csv", 2, 1002), ("MOCK_DATA.csv", 3, 1003)]
 
 
+def test_only_lines_of_paired_files_are_compared(spark):
+    lines = _lines(spark, [(name, i) for name, n in (("MOCK_DATA.csv", 3), ("mock_data1.csv", 3), ("mock_data2.csv", 2))
+                           for i in range(n)]).withColumn("product_name", F.lit("N"))
+    names = ["MOCK_DATA.csv", "mock_data1.csv", "mock_data2.csv"]
+    landing = spark.createDataFrame([(n, dt.datetime(2021, 1, 1)) for n in names], "file_name string, modified_at timestamp")
+    copies = detect_copied_files(landing, lines, STAGING_NAMES)
+    assert "explode" in _plan(copies)
+    assert [tuple(r) for r in copies.collect()] == [("mock_data1.csv", "MOCK_DATA.csv")]
+
+
 def test_sales_that_lack_no_key_are_spread(spark):
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     before = {k: spark.conf.get(k) for k in conf}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.keys import dense_key
 from tillstar.schemas import SALES_FILE_PATTERN
+from tillstar.session import ensure_checkpoint_dir
 
 
 class NoSalesFilesError(RuntimeError):
@@ -76,30 +77,33 @@ def detect_copied_files(landing: DataFrame, records: DataFrame,
     """Sales files whose set of distinct lines equals that of a file with a smaller name.
 
     A file's line set is fingerprinted by an order-free combination of 64-bit line
-    hashes (their sum and their xor, with the distinct-line count). Each file is
-    paired only with the smallest-named file of equal fingerprint, so k copies give
-    k pairs, never all pairs. The pair is then confirmed exactly: the file must share
-    every line with it (id and all data columns, NULL equal to NULL), counted by a
-    join on the full line.
+    hashes (their sum and their xor, with the number of distinct ones), so that only hashes are
+    shuffled. Each file is paired only with the smallest-named file of equal fingerprint, so k
+    copies give k pairs, never all pairs. The pair is then confirmed exactly: both files must have
+    the same distinct lines (id and all data columns, NULL equal to NULL), counted by a
+    join on the full line. Only lines of paired files take part in it.
     """
     names = sales_files(landing).select(F.col("file_name").alias("source_file"))
-    lines = (
-        records.join(names, "source_file", "left_semi")
-        .select("source_file", *data_columns)
-        .dropDuplicates()
-    )
-    h = F.xxhash64(*[F.col(c) for c in data_columns])
-    prints = lines.groupBy("source_file").agg(
+    lines = records.join(names, "source_file", "left_semi").select("source_file", *data_columns)
+    h = F.col("_hash")
+    prints = lines.select("source_file", F.xxhash64(*data_columns).alias("_hash")).distinct().groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(h.cast("decimal(38,0)")).alias("hsum"),
         F.bit_xor(h).alias("hxor"),
     )
     smallest = prints.groupBy("n", "hsum", "hxor").agg(F.min("source_file").alias("copy_of"))
+    ensure_checkpoint_dir(records.sparkSession)
     cand = (
         prints.join(smallest, ["n", "hsum", "hxor"])
         .where(F.col("source_file") > F.col("copy_of"))
-        .select(F.col("source_file").alias("file_name"), "copy_of", "n")
+        .select(F.col("source_file").alias("file_name"), "copy_of")
+        .checkpoint()
     )
+    paired = cand.select(F.explode(F.array("file_name", "copy_of")).alias("source_file")).distinct()
+    lines = lines.join(F.broadcast(paired), "source_file", "left_semi").distinct()
+    sizes = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+    cand = cand.join(sizes.withColumnRenamed("source_file", "file_name"), "file_name").join(
+        sizes.withColumnRenamed("source_file", "copy_of"), ["copy_of", "n"])
     # exact confirmation: every distinct line of the file also occurs in its candidate
     left = cand.join(lines.withColumnRenamed("source_file", "file_name"), "file_name")
     right = lines.withColumnRenamed("source_file", "copy_of")
