@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.frames import staging_frame
+from tillstar import catalog
 from tillstar.operators.recovery import rejected_sales
+from tillstar.plans.build import StarBuild
 from tillstar.schemas import STAGING_NAMES
 from tillstar.sources.landing import detect_copied_files
 from tillstar.sources.staging import staged_lines
@@ -41,6 +43,23 @@ def test_only_lines_of_paired_files_are_compared(spark):
     assert [tuple(r) for r in copies.collect()] == [("mock_data1.csv", "MOCK_DATA.csv")]
 
 
+def test_sales_are_not_shuffled_for_small_dimensions(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if Spark took every dimension for a large one
+    try:
+        staging = staging_frame(spark, [{"sale_customer_id": c} for c in (1, 2, 2)])
+        fact = StarBuild(staging=staging).fact
+        plan = fact._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("BroadcastHashJoin") == 5 and "SortMergeJoin" not in plan
+        assert sorted(r["customer_key"] for r in fact.collect()) == [1, 2, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_checks_of_the_fact_read_it_as_stored(spark, sf0001):
+    assert all("/fact_sales/" in f for f in catalog.fact_sales(spark, sf0001).inputFiles())
+
+
 def test_sales_that_lack_no_key_are_spread(spark):
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     before = {k: spark.conf.get(k) for k in conf}

@@ -7,6 +7,18 @@ from pyspark.sql import functions as F
 
 from tillstar.session import ensure_checkpoint_dir
 
+#: Tables of at most so many rows are sent to every task of a join.
+MOST_SENT_ROWS = 500_000
+
+
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """``df``, marked to be sent to every task of a join if its rows, counted now, are few enough.
+
+    Spark's own estimate of a derived table is often that of the large one it came from, and
+    then both sides of the join would be shuffled.
+    """
+    return F.broadcast(df) if df.count() <= MOST_SENT_ROWS else df
+
 
 def _asc(cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]

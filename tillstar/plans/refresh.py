@@ -97,7 +97,7 @@ def load_csv_folder(spark: SparkSession, folder: str, root: str) -> DataFrame:
 
 
 class StoredBuild(StarBuild):
-    """A build from delivered lines whose staging table and star are published under ``root``
+    """A build from delivered lines whose staging table, fact and star are published under ``root``
     when first needed, so that every later step scans stored columns and no work is repeated."""
 
     def __init__(self, records: DataFrame, landing: DataFrame, root: str):
@@ -120,6 +120,10 @@ class StoredBuild(StarBuild):
         stored = publish.published_tables(spark, self._root)["staging"]["stored_in"]
         return spark.read.parquet(publish.table_path(self._root, stored, "staging"))
 
+    @cached_property
+    def fact(self) -> DataFrame:
+        return publish_table(self._records.sparkSession, super().fact, self._root, "fact_sales")
+
     @cached_property
     def star(self) -> DataFrame:
         return publish_table(self._records.sparkSession, super().star, self._root, "star_sales")
@@ -147,15 +151,13 @@ def read_warehouse(spark: SparkSession, root: str, run_id: str) -> dict[str, Dat
 
 def star_from_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """The denormalised sales relation from written fact and dimension tables."""
-    f = tables["fact_sales"]
-    joined = (
-        f.join(tables["dim_customer"], "customer_key")
-        .join(tables["dim_product"].drop("product_price"), "product_key")
-        .join(tables["dim_store"], "store_key")
-        .join(tables["dim_supplier"], "supplier_key")
-        .join(tables["dim_date"].select("date_key", "sale_date", "year", "month", "quarter"),
-              "date_key")
-    )
+    joined = star_ops.join_dimensions(tables["fact_sales"], [
+        (tables["dim_customer"], ["customer_key"]),
+        (tables["dim_product"].drop("product_price"), ["product_key"]),
+        (tables["dim_store"], ["store_key"]),
+        (tables["dim_supplier"], ["supplier_key"]),
+        (tables["dim_date"].select("date_key", "sale_date", "year", "month", "quarter"), ["date_key"]),
+    ])
     return star_ops._layout(joined, star_ops.STAR_SALES_COLUMNS)
 
 
