@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.frames import staging_frame
 from tillstar import catalog
+from tillstar.operators.recommend import first_products, ranked_products
 from tillstar.operators.recovery import rejected_sales
 from tillstar.plans.build import StarBuild
 from tillstar.schemas import STAGING_NAMES
@@ -60,6 +61,15 @@ def test_checks_of_the_fact_read_it_as_stored(spark, sf0001):
     assert all("/fact_sales/" in f for f in catalog.fact_sales(spark, sf0001).inputFiles())
 
 
+def test_only_products_in_reach_are_candidates(spark):
+    bought = spark.createDataFrame([(c, p, "x") for p in range(50) for c in range(p, 50, 49)],
+                                   "customer_id long, product_id long, product_category string")
+    products = ranked_products(bought)
+    customers = spark.createDataFrame([(1, 2), (2, 3)], "customer_id long, all_times long")
+    # 5 places of the one category, and 5 of all products
+    assert first_products(products, customers, 2).count() == 10 < products.count()
+
+
 def test_sales_that_lack_no_key_are_spread(spark):
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     before = {k: spark.conf.get(k) for k in conf}

@@ -10,13 +10,15 @@ for each customer hold the exact result, and pairs of customers and products are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.keys import dense_key
+from tillstar.operators.keys import dense_key, sent_if_small
 
 #: The common taste counts for at most so many products of a customer.
 MOST_COMMON = 1e6
+#: Stands for the list of all products; names of categories begin with another sign.
+ALL = "*"
 
 
 def ranked_products(star: DataFrame) -> DataFrame:
@@ -31,11 +33,27 @@ def ranked_products(star: DataFrame) -> DataFrame:
         "category_place": F.row_number().over(own.orderBy("place")), "category_buyers": F.sum("buyers").over(own)})
 
 
-def _first_missing(places, k: int):
+def _first_missing(places: Column | str, k: int) -> Column:
     """The first ``k`` whole numbers from 1 that are not in ``places``."""
     return F.slice(F.array_except(F.sequence(F.lit(1), F.size(places) + k), places), 1, k)
 
 
+def _asked(name: Column, places: Column, k: int) -> Column:
+    """The first ``k`` unbought places of the list ``name``, as structs (list, at)."""
+    return F.transform(_first_missing(places, k), lambda at: F.struct(name.alias("list"), at.alias("at")))
+
+
+def first_products(products: DataFrame, customers: DataFrame, k: int) -> DataFrame:
+    """The products that can be among the first ``k`` unbought ones, by (list, at): their category
+    and place in it, and ALL and their place among all products. No customer asks for a place
+    further down than the number of products they bought and ``k``."""
+    furthest = customers.agg((F.max("all_times") + k).alias("furthest"))
+    lists = F.array(F.struct(F.col("category").alias("list"), F.col("category_place").alias("at")),
+                    F.struct(F.lit(ALL).alias("list"), F.col("place").alias("at")))
+    return sent_if_small(products.crossJoin(F.broadcast(furthest)).select(
+        "product_id", "category", "place", "buyers", "category_buyers", "furthest", F.inline(lists)).where("at <= furthest").drop("furthest"))
+
+
 def common_taste(known: DataFrame, products: DataFrame) -> DataFrame:
     """One row with ``common``, the number of products that the common taste counts for.
 
@@ -57,19 +75,20 @@ def recommend_products(star: DataFrame, k: int = 10) -> DataFrame:
     ``star`` has customer_id, product_id and product_category; its rows are the purchases.
     """
     products = ranked_products(star)
-    bought = star.select("customer_id", "product_id").distinct().join(products, "product_id")
+    # dealt out by customer once: all later steps need the rows of a customer together
+    bought = star.select("customer_id", "product_id").distinct().join(products, "product_id").select(
+        "customer_id", "category", "category_place", "place").repartition("customer_id")
     known = bought.groupBy("customer_id", "category").agg(
-        F.count("*").alias("times"), F.collect_list("category_place").alias("places"))
-    customers = bought.groupBy("customer_id").agg(F.count("*").alias("all_times"), F.collect_list("place").alias("places"))
-    in_category = known.select("customer_id", "category", F.explode(_first_missing("places", k)).alias("category_place"))
-    overall = customers.select("customer_id", F.explode(_first_missing("places", k)).alias("place"))
-    shown = ["customer_id", "category", "product_id", "place", "buyers", "category_buyers"]
-    found = in_category.join(products, ["category", "category_place"]).select(*shown).union(
-        overall.join(products, "place").select(*shown)).distinct()
-    scored = found.join(known.drop("places"), ["customer_id", "category"], "left").join(
-        customers.drop("places"), "customer_id").crossJoin(F.broadcast(common_taste(known, products)))
-    interest = (F.coalesce("times", F.lit(0)) + F.col("common") * F.col("category_buyers") / F.col("all_buyers")) / (
-        F.col("all_times") + F.col("common"))
+        F.count("*").alias("times"), F.collect_list("category_place").alias("in_category"), F.collect_list("place").alias("places"))
+    customers = known.groupBy("customer_id").agg(
+        F.sum("times").alias("all_times"), F.map_from_entries(F.collect_list(F.struct("category", "times"))).alias("times"),
+        F.flatten(F.collect_list("places")).alias("places"),
+        F.flatten(F.collect_list(_asked(F.col("category"), F.col("in_category"), k))).alias("asked"))
+    asked = customers.select("customer_id", "all_times", "times", F.inline(F.concat("asked", _asked(F.lit(ALL), F.col("places"), k))))
+    found = asked.join(first_products(products, customers, k), ["list", "at"]).dropDuplicates(["customer_id", "product_id"])
+    scored = found.crossJoin(F.broadcast(common_taste(known, products)))
+    times = F.coalesce(F.try_element_at("times", "category"), F.lit(0))
+    interest = (times + F.col("common") * F.col("category_buyers") / F.col("all_buyers")) / (F.col("all_times") + F.col("common"))
     score = scored.select("customer_id", "product_id", "place", (interest * F.col("buyers") / F.col("category_buyers")).alias("score"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
     return score.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
