@@ -61,6 +61,10 @@ def test_checks_of_the_fact_read_it_as_stored(spark, sf0001):
     assert all("/fact_sales/" in f for f in catalog.fact_sales(spark, sf0001).inputFiles())
 
 
+def test_segments_are_fitted_on_stored_features(spark, sf0001):
+    assert "Join" not in _plan(catalog.customer_segments(spark, sf0001))
+
+
 def test_only_products_in_reach_are_candidates(spark):
     bought = spark.createDataFrame([(c, p, "x") for p in range(50) for c in range(p, 50, 49)],
                                    "customer_id long, product_id long, product_category string")

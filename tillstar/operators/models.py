@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.analytics import customer_rfm
+from tillstar.session import ensure_checkpoint_dir
 
 
 def _month_index(year, month):
@@ -102,6 +103,8 @@ def customer_segments(star: DataFrame, dim_customer: DataFrame, k: int = 4,
     data = data.withColumn("recency", F.col("recency_days").cast("double")).withColumn(
         "freq", F.col("frequency").cast("double")).withColumn(
         "spend", F.coalesce(F.col("monetary"), F.lit(0.0)))
+    ensure_checkpoint_dir(star.sparkSession)
+    data = data.checkpoint()  # every step of the fit reads it, k-means many times
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["recency", "freq", "spend"], outputCol="rfm"),
         StandardScaler(inputCol="rfm", outputCol="rfm_scaled", withMean=True, withStd=True),
