@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.test_totals import delivery, random_line
@@ -42,3 +43,18 @@ def test_tables_without_files_equal_a_build_of_the_rest(spark, tmp_path):
     with pytest.raises(EmptyStagingError):
         withdraw_files(spark, all_root, delivery(spark, files)[1])
     assert len(tables(spark, all_root)["staging"]) == 10 and len(STAGING_NAMES) == 50
+
+
+def test_names_of_files_are_found_once(spark, tmp_path):
+    rng = random.Random(5)
+    refresh(spark, *delivery(spark, {n: [random_line(rng, 1)] for n in ("mock_data1.csv", "mock_data2.csv")}), str(tmp_path))
+    found = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def name(text):
+        found.add(1)
+        return text
+
+    files = spark.createDataFrame([("mock_data2.csv",)], "text string").select(name("text").alias("file_name"))
+    assert {r.table_name: r.rows_removed for r in withdraw_files(spark, str(tmp_path), files).collect()}["staging"] == 1
+    assert found.value == 1

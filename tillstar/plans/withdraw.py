@@ -56,7 +56,6 @@ def withdraw_files(spark: SparkSession, root: str, files: DataFrame) -> DataFram
         return publish.read_table(spark, publish.table_path(root, before[name]["stored_in"], name), name)
 
     lines = spark.read.parquet(publish.table_path(root, before["staging"]["stored_in"], "staging"))
-    named = files.select(F.col("file_name").alias("source_file")).distinct()
     changes = {name: (before[name]["row_count"], before[name]["row_count"], 0, 0) for name in TABLES}
     with publish.new_run(spark, root) as run_id:
         counts: dict[str, int] = {}
@@ -65,6 +64,9 @@ def withdraw_files(spark: SparkSession, root: str, files: DataFrame) -> DataFram
             counts[name] = publish.write_table(df, root, run_id, name)["rows"]
             return spark.read.parquet(publish.table_path(root, run_id, name))
 
+        # found once, and known to be small: else all lines would be shuffled to meet a few names
+        named = write("withdrawn_files", files.select(F.col("file_name").alias("source_file")).distinct())
+        counts.pop("withdrawn_files")
         gone = write("withdrawn_lines", lines.join(named, "source_file", "left_semi"))
         if counts.pop("withdrawn_lines") == 0:
             return _report(spark, changes)
