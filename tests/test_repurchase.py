@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from tillstar.operators.repurchase import predict_next_purchases, purchase_prediction_quality
 
 
@@ -35,3 +37,16 @@ def test_few_purchases_give_probabilities(spark):
     assert 0 <= predict_next_purchases(star).first().purchase_probability <= 1
     assert predict_next_purchases(star.limit(0)).count() == 0
     assert purchase_prediction_quality(star).count() == 0
+
+
+def test_the_fit_reads_the_purchases_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def seen(customer):
+        read.add(1)
+        return customer
+
+    star = spark.createDataFrame(purchases(), "customer long, sale_date date").select(seen("customer").alias("customer_id"), "sale_date")
+    predict_next_purchases(star).collect()
+    assert read.value == 2 * len(purchases())  # once to learn, once to predict

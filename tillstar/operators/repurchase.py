@@ -13,6 +13,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.session import ensure_checkpoint_dir
+
 FIGURES = ["purchases", "recent", "pause", "known_for"]
 #: Days to learn from lie one horizon apart, the latest one horizon before the end.
 LEARNING_DAYS = 4
@@ -48,7 +50,9 @@ def _learn(known: DataFrame) -> Column:
     made_up = known.sparkSession.createDataFrame([(*[0.0] * len(FIGURES), again, 1) for again in (0, 1)],
                                                  ", ".join(f"{c} double" for c in FIGURES) + ", again int, weight long")
     cells = known.groupBy(*FIGURES, "again").agg(F.count("*").alias("weight")).unionByName(made_up)
-    rows = cells.coalesce(1).sortWithinPartitions(*FIGURES, "again", "weight")
+    ensure_checkpoint_dir(known.sparkSession)
+    # every pass of the fit reads these few rows, not the sales
+    rows = cells.coalesce(1).sortWithinPartitions(*FIGURES, "again", "weight").checkpoint()
     model = LogisticRegression(labelCol="again", weightCol="weight", regParam=1e-4).fit(
         VectorAssembler(inputCols=FIGURES, outputCol="features").transform(rows))
     odds = F.lit(float(model.intercept))
