@@ -59,6 +59,7 @@ def test_sales_of_long_files_get_ids_of_their_own(spark, tmp_path):
         staging, moved = publish.read_published(spark, root, "staging", "renumbered_sales")
         assert sorted(map(tuple, moved.collect()), key=lambda r: r[3]) == clashes(files)
         assert staging.count() == 10 == staging.select("id").distinct().count()
+        assert not list((tmp_path / str(k)).glob("runs/*/loaded_lines"))  # the sales are written once, with their last ids
 
 
 def clashes(files):

@@ -8,7 +8,7 @@ star, never from a recomputation that could differ.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,32 +54,25 @@ def _read(spark: SparkSession, root: str, run_id: str, name: str) -> DataFrame:
 
 
 def load_staging(spark: SparkSession, records: DataFrame, landing: DataFrame, root: str,
-                 run_id: str, by_value: bool = False, name: str = "staging") -> tuple[DataFrame, dict[str, int]]:
+                 run_id: str, by_value: bool = False,
+                 renumbered: DataFrame | None = None) -> tuple[DataFrame, dict[str, int]]:
     """Write staging as a full reload into the run; report rows read and written.
 
     Fails when no sales file exists (before any work) or no staging row remains
     (the count is observed during the write, not by a second pass). The stored table also
-    tells the file and line of each row, for jobs that follow or withdraw files.
+    tells the file and line of each row, for jobs that follow or withdraw files. Sales listed
+    in ``renumbered`` get their new ids.
     """
     files = collect_source_files(landing)  # raises when there is no sales file
     read_metric = Observation(f"lines-read-{run_id}")
     lines = staged_lines(records, files, by_value=by_value, rows_read=read_metric)
-    written = publish.write_table(lines, root, run_id, name)
+    if renumbered is not None:
+        lines = with_own_ids(lines, renumbered)
+    written = publish.write_table(lines, root, run_id, "staging")
     if written["rows"] == 0:
         raise EmptyStagingError("no staging row remains after ingestion")
     report = {"rows_read": int(read_metric.get.get("rows_read", 0)), "rows_written": written["rows"]}
-    return _read(spark, root, run_id, name), report
-
-
-def give_own_ids(spark: SparkSession, landing: DataFrame, root: str, run_id: str) -> tuple[DataFrame, dict[str, int]]:
-    """Write the run's staging table from its ``loaded_lines``, with ids that no two files share.
-    The sales that got new ids are written as ``renumbered_sales``."""
-    lines = spark.read.parquet(publish.table_path(root, run_id, "loaded_lines"))
-    counts = {"renumbered_sales": publish.write_table(
-        clashing_ids(lines, collect_source_files(landing)), root, run_id, "renumbered_sales")["rows"]}
-    renumbered = _read(spark, root, run_id, "renumbered_sales")
-    counts["staging"] = publish.write_table(with_own_ids(lines, renumbered), root, run_id, "staging")["rows"]
-    return _read(spark, root, run_id, "staging"), counts
+    return _read(spark, root, run_id, "staging"), report
 
 
 def publish_staging(spark: SparkSession, records: DataFrame, landing: DataFrame, root: str,
@@ -132,11 +125,13 @@ class StoredBuild(StarBuild):
 def build_warehouse(spark: SparkSession, staging: DataFrame, root: str,
                     run_id: str) -> dict[str, int]:
     """Write the six dimensions, then the fact built from the written dimensions."""
-    counts = {}
     build = StarBuild(staging=staging)
-    for entity in (*DIMENSIONS, "date"):
-        name = "dim_" + entity
-        counts[name] = publish.write_table(build.dim(entity), root, run_id, name)["rows"]
+
+    def write(entity: str) -> dict[str, int]:
+        return publish.write_table(build.dim(entity), root, run_id, "dim_" + entity)
+
+    jobs = {"dim_" + entity: partial(write, entity) for entity in (*DIMENSIONS, "date")}
+    counts = {name: written["rows"] for name, written in publish.side_by_side(spark, jobs).items()}
     build.release()
     written = {e: _read(spark, root, run_id, "dim_" + e) for e in DIMENSIONS}
     keyed = star_ops.keyed_sales(staging, written)
@@ -204,11 +199,13 @@ def refresh(spark: SparkSession, records: DataFrame, landing: DataFrame, root: s
     """
     with publish.new_run(spark, root) as run_id:
         counts: dict[str, int] = {}
-        staging, report = load_staging(spark, records, landing, root, run_id, name="loaded_lines" if own_ids else "staging")
-        counts["staging"] = report["rows_written"]
+        renumbered = None
         if own_ids:
-            staging, repaired = give_own_ids(spark, landing, root, run_id)
-            counts.update(repaired)
+            counts["renumbered_sales"] = publish.write_table(
+                clashing_ids(records, collect_source_files(landing)), root, run_id, "renumbered_sales")["rows"]
+            renumbered = _read(spark, root, run_id, "renumbered_sales")
+        staging, report = load_staging(spark, records, landing, root, run_id, renumbered=renumbered)
+        counts["staging"] = report["rows_written"]
         if until == "staging":
             return _counts_frame(spark, counts)
         counts.update(build_warehouse(spark, staging, root, run_id))
