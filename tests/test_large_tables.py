@@ -8,6 +8,7 @@ from tests.frames import staging_frame
 from tillstar import catalog
 from tillstar.operators.recommend import first_products, ranked_products
 from tillstar.operators.recovery import rejected_sales
+from tillstar.operators.star import build_dim_date
 from tillstar.plans.build import StarBuild
 from tillstar.schemas import STAGING_NAMES
 from tillstar.sources.landing import detect_copied_files
@@ -86,3 +87,10 @@ def test_sales_that_lack_no_key_are_spread(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert sum(sizes) == 800 and max(sizes) < 400
+
+
+def test_dates_are_read_without_taking_each_part_out(spark):
+    staging = staging_frame(spark, [{"sale_date": t} for t in ("3/4/2021", "2021-03-04", "2021-3", "2/30/2021", "3/4/21", None)])
+    dates = build_dim_date(staging)
+    assert "regexp_extract" not in _plan(dates)  # a search of the text for each part
+    assert sorted(r["date_key"] for r in dates.collect()) == [20210301, 20210304]

@@ -20,16 +20,8 @@ def parse_sale_date(text: Column) -> Column:
     two-digit years and other text give NULL; nothing raises under ANSI mode.
     """
     head = F.split_part(F.trim(text), F.lit(" "), F.lit(1))
-    mdy_iso = F.concat_ws(
-        "-",
-        F.regexp_extract(head, MDY_PATTERN, 3),
-        F.regexp_extract(head, MDY_PATTERN, 1),
-        F.regexp_extract(head, MDY_PATTERN, 2),
-    )
-    return (
-        F.when(head.rlike(MDY_PATTERN), mdy_iso.try_cast("date"))
-        .when(head.rlike(ISO_PATTERN), head.try_cast("date"))
-    )
+    iso = F.regexp_replace(head, MDY_PATTERN, "$3-$1-$2")  # other texts stay as they are
+    return F.when(iso.rlike(ISO_PATTERN), iso.try_cast("date"))
 
 
 def date_key(d: Column) -> Column:
